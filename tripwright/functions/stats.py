@@ -27,21 +27,25 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Linear-interpolation quantiles of ``value_col`` per group.
 
     q(p) interpolates the sorted present values at position p * (n - 1),
     counting from 0 (numpy's and DuckDB's ``quantile_cont`` rule). Nulls and
-    NaN are not values. Returns one row per group with ``n`` and one column
+    NaN are not values; ``weight_col`` gives each row an integer multiplicity
+    (for merging value counts). Returns one row per group with ``n`` and one column
     per probability (named by ``names`` or ``quantile_name``).
     """
     names = list(names) if names else [quantile_name(p) for p in probs]
     v = F.col(value_col).cast("double")
+    w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
     counts = (
-        df.select(*group_cols, v.alias("_v"))
+        df.select(*group_cols, v.alias("_v"), w.alias("_w"))
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*group_cols, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_w").alias("_c"))
+        .where(F.col("_c") > 0)
     )
     if group_cols:
         w_all = Window.partitionBy(*group_cols)
