@@ -68,6 +68,25 @@ def quality_summary(df: DataFrame, columns: list[str] = TRIP_COLUMNS, counts: Da
     ).orderBy("column_name")
 
 
+def batch_quality_summary(rows: DataFrame, batch_col: str = "_batch_id", columns: list[str] = TRIP_COLUMNS) -> DataFrame:
+    """quality_summary per batch: rows, missing count, completeness, uniqueness per column."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in columns:
+        aggs.append(F.count(F.when(present(c), F.lit(1))).alias(f"non_null__{c}"))
+        aggs.append(F.count_distinct(nan_to_null(c)).alias(f"n_unique__{c}"))
+    wide = rows.groupBy(batch_col).agg(*aggs)
+    parts = []
+    for c in columns:
+        parts += [f"'{c}'", f"`non_null__{c}`", f"`n_unique__{c}`"]
+    long = wide.selectExpr(batch_col, "n", f"stack({len(columns)}, {', '.join(parts)}) as (column_name, non_null, n_unique)")
+    return long.select(
+        batch_col, "column_name", F.col("n").cast("bigint").alias("batch_rows"),
+        (F.col("n") - F.col("non_null")).cast("bigint").alias("nans"),
+        round4(safe_ratio(F.col("non_null"), F.col("n"))).alias("completeness"),
+        round4(safe_ratio(F.col("n_unique"), F.col("n"))).alias("uniqueness"),
+    )
+
+
 def _normalized(columns: list[str]) -> list:
     return [nan_to_null(c).alias(c) for c in columns]
 

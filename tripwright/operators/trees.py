@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 from tripwright.operators.preprocess import Recipe
 
 MAX_DEPTH = 30
+# Node statistics aggregated per pass; larger values grow deep trees in fewer passes.
+NODE_MEMORY_MB = 2048
+# Recipes that grow identical trees: min-max and standard scaling are both
+# increasing affine maps of each input, which move split thresholds but never
+# change how rows are partitioned, and both keep every one-hot category.
+TREE_EQUIVALENT_RECIPES = {"option3": "option1"}
 
 
 def assemble(recipe: Recipe, df: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -36,7 +42,8 @@ def fit_tree(train: DataFrame, recipe: Recipe, max_depth: int = 7, min_leaf: int
              seed: int = 42, leaf_col: str = "") -> DecisionTreeRegressionModel:
     data = assemble(recipe, train, [label])
     est = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=min(int(max_depth), MAX_DEPTH),
-                                minInstancesPerNode=int(min_leaf), seed=seed, leafCol=leaf_col)
+                                minInstancesPerNode=int(min_leaf), seed=seed, leafCol=leaf_col,
+                                maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
     return est.fit(data)
 
 
@@ -45,7 +52,8 @@ def fit_forest(train: DataFrame, recipe: Recipe, num_trees: int = 10, max_depth:
     data = assemble(recipe, train, [label])
     depth = MAX_DEPTH if max_depth is None else min(int(max_depth), MAX_DEPTH)
     est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(num_trees), maxDepth=depth,
-                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed)
+                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
+                                maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
     return est.fit(data)
 
 
