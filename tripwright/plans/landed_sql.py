@@ -260,3 +260,9 @@ RUSH_AIRPORT_SUMMARY = (f"WITH {FEATURES_CTE} SELECT hour, is_jamm, is_airport,
 CELL_FLOW_MATRIX = (f"WITH {FEATURES_CTE} SELECT pickup_cell, dropoff_cell, count(*) AS trips, "
                     "avg(log_trip_duration) AS mean_log_duration, avg(log_haversine) AS mean_log_haversine "
                     "FROM engineered GROUP BY ALL")
+
+READ_PARQUET = f"SELECT file_name, line_no, {TRIP} FROM trip_landing"
+SLICE_ROWS = f"""WITH f AS (SELECT * FROM trip_landing WHERE file_name = 'landing/csv/trips_backfill_2024h1.csv'),
+n AS (SELECT max(line_no) AS n FROM f),
+b AS (SELECT least(greatest(CASE WHEN -1000 < 0 THEN -1000 + n ELSE -1000 END, 0), n) AS s, n AS e FROM n)
+SELECT file_name, line_no, {TRIP} FROM f, b WHERE line_no - 1 >= b.s AND line_no - 1 < b.e"""

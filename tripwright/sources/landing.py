@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from tripwright.schema import LANDED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
 KNOWN_FORMATS = ("csv", "json", "parquet")
+# Marks a quoted empty CSV field while parsing, so it reads as empty text
+# while an unquoted empty field reads as null.
+EMPTY_MARK = "\u0000empty\u0000"
 
 
 class SchemaMismatch(ValueError):
@@ -59,11 +62,14 @@ def read_trip_csv(spark: SparkSession, root: str, schema: T.StructType = TRIP_SC
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("basePath", root)
+        .option("emptyValue", EMPTY_MARK)
         .csv(root)
         .withColumn("_path", F.col("_metadata.file_path"))
     )
     good = rows.join(rejected.select(F.col("path").alias("_path")), "_path", "left_anti")
-    return good.select("file_name", *[f.name for f in schema.fields]), rejected
+    cols = [F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return good.select("file_name", *cols), rejected
 
 
 # ------------------------------------------------------------------ JSON
