@@ -146,6 +146,7 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
         lo = F.floor((F.col(f"u{i}") - F.col("rc")) / width).cast("bigint")
         hi = F.floor((F.col(f"u{i}") + F.col("rc")) / width).cast("bigint")
         qb = qb.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
+    qb = qb.persist()
     needed = [r[0] for r in qb.select("L").distinct().collect()]
     tn = train.withColumn("L", F.explode(F.array(*[F.lit(int(L)) for L in needed] or [F.lit(0)])))
     tn = tn.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L")))])
@@ -160,6 +161,45 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).drop("r")
 
 
+def encode_contexts(rows: DataFrame, recipes: dict[int, Recipe], ctx_col: str, keep: list) -> DataFrame:
+    """Encode rows for several contexts at once: a broadcast table of per-context scaling.
+
+    ``ctx_col`` names an array column listing the contexts each row takes part
+    in. Rows must be complete (clean training rows), so no fill is needed.
+    """
+    spark = rows.sparkSession
+    params = spark.createDataFrame(
+        [(c, *[float(x) for col in COORDINATES for x in r.scale[col]]) for c, r in recipes.items()],
+        "ctx int, " + ", ".join(f"m{i} double, s{i} double" for i in range(4)))
+    ex = rows.select(*keep, *COORDINATES, "passenger_count", "vendor_id", F.explode(ctx_col).alias("ctx"))
+    j = ex.join(F.broadcast(params), "ctx")
+    return j.select("ctx", *[c for c in ex.columns if c not in COORDINATES + ["passenger_count", "vendor_id", "ctx"]],
+                    *[((F.col(c) - F.col(f"m{i}")) / F.col(f"s{i}")).alias(f"u{i}") for i, c in enumerate(COORDINATES)],
+                    F.col("passenger_count").alias("pc"), F.col("vendor_id").alias("vc"))
+
+
+def predict_all(nb: DataFrame, ks: list[int]) -> DataFrame:
+    """(ctx, qid, p_<k>_uniform, p_<k>_distance for every k) in one aggregate over the neighbours."""
+    zero = F.col("dist") == 0
+    aggs = []
+    for k in ks:
+        inside = F.col("rank") <= k
+        aggs += [
+            F.avg(F.when(inside, F.col("label"))).alias(f"u_{k}"),
+            F.sum(F.when(inside & zero, 1)).alias(f"nz_{k}"),
+            F.avg(F.when(inside & zero, F.col("label"))).alias(f"zm_{k}"),
+            F.sum(F.when(inside & ~zero, F.col("label") / F.col("dist"))).alias(f"num_{k}"),
+            F.sum(F.when(inside & ~zero, F.lit(1.0) / F.col("dist"))).alias(f"den_{k}"),
+        ]
+    g = nb.groupBy("ctx", "qid").agg(*aggs)
+    cols = []
+    for k in ks:
+        cols += [F.col(f"u_{k}").alias(f"p_{k}_uniform"),
+                 F.when(F.col(f"nz_{k}") > 0, F.col(f"zm_{k}")).otherwise(F.col(f"num_{k}") / F.col(f"den_{k}"))
+                 .alias(f"p_{k}_distance")]
+    return g.select("ctx", "qid", *cols)
+
+
 def predict_from_neighbours(nb: DataFrame, k: int, weights: str) -> DataFrame:
     """(ctx, qid, prediction) from the first k ranked neighbours."""
     top = nb.where(F.col("rank") <= k)

@@ -46,18 +46,31 @@ def check_request(req, store: DataFrame, has_forest: bool) -> str | None:
 
 def run_history(spark: SparkSession, requests: DataFrame, store: DataFrame, holdout: DataFrame, ws) -> DataFrame:
     """Run each train request in request_id order; append and return the history rows."""
+    from tripwright.operators.registry import record_version
     models = ModelStore(spark, ws.models)
     has_forest = False
     rows, rejected = [], []
+    # The store is immutable during the run, so a request repeating an earlier
+    # (family, slice) trains the same model; it is reused and versioned again.
+    # A warm start depends on the forest stored last, so it is never reused.
+    done: dict[tuple, tuple] = {}
     for req in requests.orderBy("request_id").collect():
         reason = check_request(req, store, has_forest)
         if reason:
             rejected.append((req["request_id"], reason, dt.datetime.now()))
             continue
-        summary, model = train_model(spark, store, ws, req["model_family"], req["slice_start"], req["slice_end"],
-                                     bool(req["warm_start"]), models_root=ws.models)
+        key = (req["model_family"], req["slice_start"], req["slice_end"])
+        if not req["warm_start"] and key in done:
+            summary, model, e = done[key]
+            models.save(model)
+            record_version(spark, ws.ledger, model, None, int(summary["n_rows"]))
+        else:
+            summary, model = train_model(spark, store, ws, req["model_family"], req["slice_start"], req["slice_end"],
+                                         bool(req["warm_start"]), models_root=ws.models)
+            e = _errors(model, holdout).first()
+            if not req["warm_start"]:
+                done[key] = (summary, model, e)
         has_forest = has_forest or model.family == "RF"
-        e = _errors(model, holdout).first()
         row = (len(rows) + 1, int(req["request_id"]), model.family, int(summary["n_rows"]), int(e["n"]),
                float(e["rmse"]), float(e["mae"]))
         rows.append(row)
