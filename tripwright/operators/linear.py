@@ -84,13 +84,17 @@ def solve_ridge(sxx: np.ndarray, sxy: np.ndarray, alpha: float) -> np.ndarray:
     return np.linalg.solve(sxx + alpha * np.eye(sxx.shape[0]), sxy)
 
 
-def solve_lasso(sxx: np.ndarray, sxy: np.ndarray, n: float, alpha: float, tol: float = 1e-13,
-                max_sweeps: int = 100000) -> np.ndarray:
-    """argmin ||y - Xw||^2 / (2n) + alpha ||w||_1 by cyclic coordinate descent on centred statistics."""
+def solve_lasso(sxx: np.ndarray, sxy: np.ndarray, n: float, alpha: float, tol: float = 1e-11,
+                max_sweeps: int = 20000, start: np.ndarray | None = None) -> np.ndarray:
+    """argmin ||y - Xw||^2 / (2n) + alpha ||w||_1 by cyclic coordinate descent on centred statistics.
+
+    ``start`` warm-starts the descent (the solution for a nearby penalty);
+    sweeps stop when no weight moves by more than tol relative to the largest.
+    """
     d = sxx.shape[0]
-    w = np.zeros(d)
+    w = np.zeros(d) if start is None else np.array(start, dtype=float)
     diag = np.diag(sxx) / n
-    g = sxy / n  # equals (X'y - X'X w) / n while w = 0
+    g = (sxy - sxx @ w) / n
     for _ in range(max_sweeps):
         delta = 0.0
         for j in range(d):
@@ -103,7 +107,7 @@ def solve_lasso(sxx: np.ndarray, sxy: np.ndarray, n: float, alpha: float, tol: f
                 g -= sxx[:, j] * (new - old) / n
                 w[j] = new
                 delta = max(delta, abs(new - old))
-        if delta < tol:
+        if delta <= tol * max(1.0, float(np.abs(w).max())):
             break
     return w
 
@@ -128,13 +132,14 @@ class LinearFit:
         return expr
 
 
-def fit_from_centred(mx, my, sxx, sxy, kind: str, alpha: float = 0.0, n: float = 1.0) -> LinearFit:
+def fit_from_centred(mx, my, sxx, sxy, kind: str, alpha: float = 0.0, n: float = 1.0,
+                     start: np.ndarray | None = None) -> LinearFit:
     if kind == "ols":
         w = solve_ols(sxx, sxy)
     elif kind == "ridge":
         w = solve_ridge(sxx, sxy, alpha)
     elif kind == "lasso":
-        w = solve_lasso(sxx, sxy, n, alpha)
+        w = solve_lasso(sxx, sxy, n, alpha, start=start)
     else:
         raise ValueError(kind)
     return LinearFit(float(my - mx @ w), w)

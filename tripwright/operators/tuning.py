@@ -152,11 +152,17 @@ def fit_settings(cr: ContextRecipes, moments: dict, settings: list[Setting], con
         m = None
         for k in members:
             m = moments[k] if m is None else m + moments[k]
-        for i, st in enumerate(settings):
+        # Lasso paths run from the largest penalty down, each fit warm-starting the next.
+        order = sorted(range(len(settings)), key=lambda i: (settings[i].recipe, settings[i].kind, -settings[i].alpha))
+        last: dict[tuple, np.ndarray] = {}
+        for i in order:
+            st = settings[i]
             recipe = cr.recipes[ctx][st.recipe]
             M, t = cr.affine(recipe)
             mx, my, sxx, sxy, syy = L.transform_moments(m, M, t)
-            fit = L.fit_from_centred(mx, my, sxx, sxy, st.kind, st.alpha, m.n)
+            fit = L.fit_from_centred(mx, my, sxx, sxy, st.kind, st.alpha, m.n, last.get((st.recipe, st.kind)))
+            if st.kind == "lasso":
+                last[(st.recipe, st.kind)] = fit.weights
             beta = M.T @ fit.weights
             beta0 = fit.intercept + float(fit.weights @ t)
             fits[(ctx, i)] = (beta0, beta, fit, recipe, (mx, my, sxx, sxy, syy, m.n))
