@@ -28,8 +28,106 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
     weight_col: str | None = None,
+    accuracy: int = 200000,
+    max_walk: int = 200000,
 ) -> DataFrame:
-    """Linear-interpolation quantiles of ``value_col`` per group.
+    """Linear-interpolation quantiles of ``value_col`` per group, exact.
+
+    q(p) interpolates the sorted present values at position p * (n - 1),
+    counting from 0 (numpy's and DuckDB's ``quantile_cont`` rule). Nulls and
+    NaN are not values; ``weight_col`` gives each row an integer multiplicity.
+
+    Distributed selection: a ``percentile_approx`` sketch (rank error at most
+    n / accuracy) brackets each target rank between two values; one more pass
+    counts, per group, the values below each bracket and collapses the values
+    inside it to (value, count) pairs. Only those few pairs are sorted, so no
+    task holds more than about 6 n / accuracy values of a group. If a bracket
+    ever misses its rank, that group falls back to a full walk. Groups with at
+    most ``max_walk`` distinct values (estimated in the same sketch pass) are
+    walked directly, which is cheaper and equally bounded.
+    """
+    if weight_col:
+        return _walk_quantiles(df, value_col, probs, group_cols, names, weight_col)
+    names = list(names) if names else [quantile_name(p) for p in probs]
+    g = list(group_cols)
+    v = F.col(value_col).cast("double")
+    base = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    eps = 3.0 / accuracy
+    edges = []
+    for p in probs:
+        edges += [max(0.0, p - eps), min(1.0, p + eps)]
+    sketch = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_v").alias("_d"),
+                                  F.percentile_approx("_v", edges, accuracy).alias("_e")).persist()
+    widest = sketch.agg(F.max("_d")).first()[0]
+    if widest is None or widest <= max_walk:
+        sketch.unpersist()
+        return _walk_quantiles(df, value_col, probs, g, names)
+    keyed = _join_null_safe(base, sketch, g)
+    below = [F.count(F.when(F.col("_v") < F.col("_e")[2 * i], F.lit(1))).alias(f"_b{i}") for i in range(len(probs))]
+    counts = keyed.groupBy(*g).agg(F.max("_n").alias("n"), *below)
+    inside = F.array(*[F.when((F.col("_v") >= F.col("_e")[2 * i]) & (F.col("_v") <= F.col("_e")[2 * i + 1]), F.lit(i))
+                       for i in range(len(probs))])
+    cand = (keyed.select(*g, "_v", F.explode(F.filter(inside, lambda x: x.isNotNull())).alias("_i"))
+            .groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*g, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.withColumn("_cum", F.sum("_c").over(w))
+    j = _join_null_safe(cand, counts, g)
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        k = F.floor(pos) - F.col(f"_b{i}")
+        mine = F.col("_i") == i
+        aggs += [
+            F.min(F.when(mine & (F.col("_cum") > k), F.col("_v"))).alias(f"_lo{i}"),
+            F.min(F.when(mine & (F.col("_cum") > k + 1), F.col("_v"))).alias(f"_hi{i}"),
+            F.max(F.when(mine, F.col("_cum"))).alias(f"_m{i}"),
+            F.max(pos - F.floor(pos)).alias(f"_t{i}"),
+            F.max(F.col(f"_b{i}")).alias(f"_bb{i}"),
+            F.max(F.floor(pos)).alias(f"_k{i}"),
+        ]
+    picked = j.groupBy(*g).agg(F.max("n").alias("n"), *aggs)
+    sel = [F.col(c) for c in g] + [F.col("n")]
+    ok = None
+    for i, name in enumerate(names):
+        lo = F.col(f"_lo{i}")
+        last = F.col("n") - 1
+        need_hi = F.col(f"_k{i}") + 1 <= last
+        hi = F.when(need_hi, F.col(f"_hi{i}")).otherwise(lo)
+        sel.append((lo + F.col(f"_t{i}") * (hi - lo)).alias(name))
+        b, k, m = F.col(f"_bb{i}"), F.col(f"_k{i}"), F.coalesce(F.col(f"_m{i}"), F.lit(0))
+        covers_k = (b <= k) & (k <= b + m - 1)
+        covers_next = (k + 1 > last) | (k + 1 <= b + m - 1)
+        good = F.coalesce(covers_k & covers_next & lo.isNotNull() & hi.isNotNull(), F.lit(False))
+        ok = good if ok is None else (ok & good)
+    result = picked.select(*sel, ok.alias("_ok"))
+    missed = result.where(~F.col("_ok"))
+    if missed.limit(1).count() == 0:
+        return result.drop("_ok")
+    redo = _walk_quantiles(_join_null_safe(df, missed.select(*g), g) if g else df, value_col, probs, g, names)
+    return result.where(F.col("_ok")).drop("_ok").unionByName(redo)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on keys where null equals null (a cross join with a one-row side when no keys)."""
+    if not keys:
+        return left.crossJoin(F.broadcast(right))
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
+        cond = c if cond is None else (cond & c)
+    return left.join(r, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
+
+
+def _walk_quantiles(
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    names: Sequence[str] | None = None,
+    weight_col: str | None = None,
+) -> DataFrame:
+    """Exact quantiles by walking every distinct value of a group in one window task.
 
     q(p) interpolates the sorted present values at position p * (n - 1),
     counting from 0 (numpy's and DuckDB's ``quantile_cont`` rule). Nulls and
