@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from tripwright.plans import landed, landed_sql
+from tripwright.plans import landed, landed_sql, sources_jobs
 
 CASES = [
     "drop_incomplete", "trim_duration", "limit_passengers", "bound_duration", "clean_trips", "engineer_features",
@@ -11,14 +11,16 @@ CASES = [
     "haversine_km", "log_distance", "rush_hour_flags", "airport_flags", "recode_vendor", "encode_flag",
     "grid_cells", "impute", "validate_trips", "completeness", "uniqueness", "quality_summary", "duplicate_rows",
     "dataset_summary", "numeric_stats", "categorical_stats", "top_values", "trip_counts", "hourly_profile",
-    "weekday_duration", "histogram", "box_stats", "rush_airport_summary", "cell_flow_matrix",
+    "weekday_duration", "histogram", "box_stats", "rush_airport_summary", "cell_flow_matrix", "read_parquet",
+    "slice_rows", "late_trips", "resent_trips",
 ]
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_matches_reference_sql(spark, sf_small, name):
     sql = getattr(landed_sql, name.upper())
-    assert_same(getattr(landed, name)(spark, sf_small), sql, sf_small,
+    job = getattr(landed, name, None) or getattr(sources_jobs, name)
+    assert_same(job(spark, sf_small), sql, sf_small,
                 rel=1e-9, abs_=1e-9)
 
 

@@ -117,7 +117,7 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
     cond_block = (~F.col("q.same_block")) | ((F.col("q.pc") == F.col("t.pc")) & (F.col("q.vc") == F.col("t.vc")))
     pens_a = pens.alias("pn")
     bound_pairs = (q_alias.join(t_alias, cond).where(cond_block)
-                   .join(F.broadcast(pens_a), (F.col("pn.ctx") == F.col("q.ctx")) & (F.col("pn.qpc") == F.col("q.pc"))
+                   .join(pens_a, (F.col("pn.ctx") == F.col("q.ctx")) & (F.col("pn.qpc") == F.col("q.pc"))
                          & (F.col("pn.qvc") == F.col("q.vc")) & (F.col("pn.bpc") == F.col("t.pc"))
                          & (F.col("pn.bvc") == F.col("t.vc"))))
     bound_pairs = bound_pairs.select(F.col("q.ctx").alias("ctx"), F.col("q.qid").alias("qid"),
@@ -128,7 +128,7 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
 
     # 2. Exact search of the cells the bound can reach, per training block.
     qb = queries.join(bounds, ["ctx", "qid"]).alias("q").join(
-        F.broadcast(pens.alias("pn")), (F.col("pn.ctx") == F.col("q.ctx"))
+        pens.alias("pn"), (F.col("pn.ctx") == F.col("q.ctx"))
         & (F.col("pn.qpc") == F.col("q.pc")) & (F.col("pn.qvc") == F.col("q.vc")))
     if p == 1:
         rc = F.col("q.r") - F.col("pn.pen")
@@ -172,6 +172,7 @@ def encode_contexts(rows: DataFrame, recipes: dict[int, Recipe], ctx_col: str, k
         [(c, *[float(x) for col in COORDINATES for x in r.scale[col]]) for c, r in recipes.items()],
         "ctx int, " + ", ".join(f"m{i} double, s{i} double" for i in range(4)))
     ex = rows.select(*keep, *COORDINATES, "passenger_count", "vendor_id", F.explode(ctx_col).alias("ctx"))
+    # params holds one row per context.
     j = ex.join(F.broadcast(params), "ctx")
     return j.select("ctx", *[c for c in ex.columns if c not in COORDINATES + ["passenger_count", "vendor_id", "ctx"]],
                     *[((F.col(c) - F.col(f"m{i}")) / F.col(f"s{i}")).alias(f"u{i}") for i, c in enumerate(COORDINATES)],

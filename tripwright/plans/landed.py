@@ -233,3 +233,41 @@ def cell_flow_matrix(spark, data_dir):
     return D.cell_flow_matrix(engineer_features(spark, data_dir))
 
 
+
+
+# ------------------------------------------------------------ arrival checks
+
+def late_trips(spark, data_dir, late_after_days: float = 1.0):
+    """Per landed file: trips whose pickup lies more than a day before the file's median pickup.
+
+    Files normally carry trips of a short period; rows sent late point back
+    days or weeks. The median per file is exact (a hot backfill file takes the
+    sketch-bracketed path), and rows whose pickup does not parse are counted
+    apart.
+    """
+    from tripwright.functions.stats import exact_quantiles
+    land = _landing(spark, data_dir).select("file_name", X.parse_pickup().alias("_ts"))
+    epoch = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', _ts)")
+    secs = land.select("file_name", epoch.cast("double").alias("_s"))
+    med = exact_quantiles(secs, "_s", [0.5], ["file_name"], ["_median"]).drop("n")
+    j = secs.join(med, "file_name", "left")
+    late = F.col("_s") < F.col("_median") - F.lit(late_after_days * 86400.0)
+    return j.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_s").alias("parsed_rows"),
+        F.count(F.when(late, F.lit(1))).alias("late_rows"),
+    ).withColumn("late_share", F.when(F.col("parsed_rows") > 0, F.col("late_rows") / F.col("parsed_rows")))
+
+
+def resent_trips(spark, data_dir):
+    """Trip ids sent more than once (ids compared after trimming spaces), and whether values changed.
+
+    One row per re-sent id: how many times it was sent, in how many files,
+    and how many distinct durations and dropoff texts it carried.
+    """
+    land = _landing(spark, data_dir).withColumn("_id", F.trim("id"))
+    g = land.groupBy("_id").agg(
+        F.count(F.lit(1)).alias("times_sent"), F.count_distinct("file_name").alias("files"),
+        F.count_distinct("trip_duration").alias("durations"), F.count_distinct("dropoff_datetime").alias("dropoffs"))
+    return g.where(F.col("times_sent") > 1).select(
+        F.col("_id").alias("id"), "times_sent", "files", "durations", "dropoffs",
+        ((F.col("durations") > 1) | (F.col("dropoffs") > 1)).alias("corrected"))
