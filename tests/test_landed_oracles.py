@@ -1,4 +1,4 @@
-"""Every job over landed rows against its reference SQL, at two scales."""
+"""Every job over landed rows against its expected-result SQL, at two scales."""
 
 import pytest
 
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     sql = getattr(landed_sql, name.upper())
     job = getattr(landed, name, None) or getattr(sources_jobs, name)
     assert_same(job(spark, sf_small), sql, sf_small,
@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, sf_small, name):
 
 @pytest.mark.parametrize("name", ["clean_trips", "engineer_features", "numeric_stats", "top_values", "box_stats",
                                   "histogram", "validate_trips", "categorical_stats", "uniqueness"])
-def test_matches_reference_sql_odd_rows(spark, data_root, name):
+def test_matches_expected_sql_odd_rows(spark, data_root, name):
     d = str(data_root.parent / "odd") if (data_root.parent / "odd").exists() else str(data_root / "odd")
     sql = getattr(landed_sql, name.upper())
     assert_same(getattr(landed, name)(spark, d), sql, d, rel=1e-9, abs_=1e-9)

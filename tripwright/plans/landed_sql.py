@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over landed CSV rows.
+"""Expected-result SQL (DuckDB dialect) for the jobs over landed CSV rows.
 
 Each constant states, over views named like the landed tables, what the job
 of the same name in ``tripwright.plans.landed`` returns; tests run both and
