@@ -28,8 +28,8 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
     weight_col: str | None = None,
-    accuracy: int = 200000,
-    max_walk: int = 200000,
+    accuracy: int = 50000,
+    max_walk: int = 1000000,
 ) -> DataFrame:
     """Linear-interpolation quantiles of ``value_col`` per group, exact.
 
@@ -56,12 +56,12 @@ def exact_quantiles(
     edges = []
     for p in probs:
         edges += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_v").alias("_d"),
-                                  F.percentile_approx("_v", edges, accuracy).alias("_e")).persist()
-    widest = sketch.agg(F.max("_d")).first()[0]
+    # A cheap first pass decides: a group's row count bounds its distinct values.
+    sizes = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_v").alias("_d"))
+    widest = sizes.agg(F.max(F.least("_n", "_d"))).first()[0]
     if widest is None or widest <= max_walk:
-        sketch.unpersist()
         return _walk_quantiles(df, value_col, probs, g, names)
+    sketch = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
     keyed = _join_null_safe(base, sketch, g)
     below = [F.count(F.when(F.col("_v") < F.col("_e")[2 * i], F.lit(1))).alias(f"_b{i}") for i in range(len(probs))]
     counts = keyed.groupBy(*g).agg(F.max("_n").alias("n"), *below)
