@@ -119,3 +119,16 @@ def test_append_rejects_schema_mismatch(spark):
                             for f in TRIP_SCHEMA.fields])
     with pytest.raises(SchemaMismatch):
         check_batch_schema(retyped)
+
+
+def test_ingest_on_odd_rows(spark, data_root):
+    d = str(data_root / "odd")
+    want_store, want_val = brute.ingest(_pd(spark, d, "ingest_requests"), _pd(spark, d, "trip_landing"),
+                                        _pd(spark, d, "trip_json_lines"), _pd(spark, d, "landing_files"))
+    got_val = I.request_validation(spark, d).orderBy("request_id").toPandas()
+    assert list(got_val.status) == list(want_val.sort_values("request_id").status)
+    assert list(got_val.slice_rows) == list(want_val.sort_values("request_id").slice_rows)
+    got = I.ingest_job(spark, d).toPandas()
+    assert sorted(got._row_id) == list(range(len(want_store)))
+    cols = ["_row_id", "_batch_id"] + brute.TRIP
+    _same_multiset(got[cols].itertuples(index=False), want_store[cols].itertuples(index=False))
