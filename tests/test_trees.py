@@ -1,12 +1,8 @@
 """Tree laws and the depth-cut shortcut, on the training rows."""
 
-import tempfile
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tripwright.operators import trees as TR
 from tripwright.plans import modeling as M
 from tripwright.plans import trees_jobs as TJ
 
@@ -27,13 +23,3 @@ def test_fit_tree_laws(spark, sf_small, S):
     mse = ((j.prediction - j[M.LABEL]) ** 2).mean()
     assert mse <= ((j[M.LABEL] - j[M.LABEL].mean()) ** 2).mean()
 
-
-@pytest.mark.parametrize("depth", [2, 5, 7])
-def test_cut_tree_equals_shallower_fit(spark, S, depth):
-    recipe = M.fit_recipe_all(S, "option1")
-    deep = TR.fit_tree(S, recipe, 10, 2)
-    nodes = TR.tree_nodes(deep, tempfile.mkdtemp(prefix="tree-", dir="/tmp") + "/t")
-    cut = S.select("_row_id", TR.truncated_tree(nodes, recipe.feature_columns(), depth).alias("cut"))
-    direct = TR.predict_ml(TR.fit_tree(S, recipe, depth, 2), recipe, S).select("_row_id", "prediction")
-    j = cut.join(direct, "_row_id").toPandas()
-    assert np.allclose(j.cut, j.prediction, rtol=1e-12, atol=1e-12)

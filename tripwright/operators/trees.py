@@ -77,34 +77,3 @@ def load_ml(class_name: str, path: str):
         return RandomForestRegressionModel.load(path)
     raise ValueError(f"unknown model class {class_name}")
 
-
-def tree_nodes(model: DecisionTreeRegressionModel, path: str) -> dict:
-    """The fitted tree's nodes (id -> row) read back from its saved form.
-
-    Every node carries the mean label of the training rows that reach it, so
-    the tree cut at a smaller depth predicts with those internal nodes.
-    """
-    from pyspark.sql import SparkSession
-    model.write().overwrite().save(path)
-    spark = SparkSession.getActiveSession()
-    rows = spark.read.parquet(f"{path}/data").select(
-        "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
-        F.col("split.leftCategoriesOrThreshold").alias("threshold")).collect()
-    return {r["id"]: r for r in rows}
-
-
-def truncated_tree(nodes: dict, features: list, max_depth: int) -> F.Column:
-    """Prediction of the tree cut at ``max_depth`` as one CASE expression over the encoded inputs.
-
-    MLlib grows trees level by level and a node's split never depends on the
-    depth limit, so this equals the tree fitted with that limit (same seed and
-    bins). Continuous splits send a row left when feature <= threshold.
-    """
-    def build(node_id: int, depth: int) -> F.Column:
-        n = nodes[node_id]
-        if n["leftChild"] < 0 or depth >= max_depth:
-            return F.lit(float(n["prediction"]))
-        test = features[n["featureIndex"]] <= F.lit(float(n["threshold"][0]))
-        return F.when(test, build(n["leftChild"], depth + 1)).otherwise(build(n["rightChild"], depth + 1))
-
-    return build(0, 0)
