@@ -12,7 +12,7 @@ CASES = [
     "grid_cells", "impute", "validate_trips", "completeness", "uniqueness", "quality_summary", "duplicate_rows",
     "dataset_summary", "numeric_stats", "categorical_stats", "top_values", "trip_counts", "hourly_profile",
     "weekday_duration", "histogram", "box_stats", "rush_airport_summary", "cell_flow_matrix", "read_parquet",
-    "slice_rows", "late_trips", "resent_trips",
+    "slice_rows", "late_trips", "resent_trips", "density_curve",
 ]
 
 

@@ -277,3 +277,17 @@ SELECT t.file_name, count(*) AS rows, count(s) AS parsed_rows,
        count(*) FILTER (WHERE s < med - 86400.0) AS late_rows,
        CASE WHEN count(s) > 0 THEN (count(*) FILTER (WHERE s < med - 86400.0)) / count(s) END AS late_share
 FROM t JOIN m USING (file_name) GROUP BY t.file_name"""
+
+DENSITY_CURVE = f"""WITH {CAL_CTE},
+lv AS (SELECT 'trip_duration' AS column_name, CAST(trip_duration AS DOUBLE) AS v FROM cal
+       UNION ALL SELECT 'log_haversine', log_haversine FROM cal WHERE log_haversine IS NOT NULL AND NOT isnan(log_haversine)),
+st AS (SELECT column_name, count(*) AS n, stddev_samp(v) AS sd, min(v) AS mn, max(v) AS mx FROM lv GROUP BY column_name
+       HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+g AS (SELECT st.*, sd * pow(CAST(n AS DOUBLE), -0.2) AS h, CAST(r.range AS INTEGER) AS j,
+             mn + r.range * (mx - mn) / 199.0 AS x FROM st CROSS JOIN range(0, 200) r),
+vc AS (SELECT column_name, v, count(*) AS c FROM lv GROUP BY ALL),
+k AS (SELECT g.column_name, g.j, sum(vc.c * exp(-(((g.x - vc.v) / g.h) * ((g.x - vc.v) / g.h)) / 2)) AS s
+      FROM g JOIN vc USING (column_name) GROUP BY ALL)
+SELECT g.column_name, g.j, g.x, coalesce(k.s, 0) / (g.n * g.h * sqrt(2 * pi())) AS density,
+       coalesce(k.s, 0) / (g.n * g.h * sqrt(2 * pi())) * g.n * (g.mx - g.mn) / 50.0 AS scaled_count
+FROM g LEFT JOIN k USING (column_name, j)"""
