@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.rows import row_identity, running_total
-from tripwright.llm.staging import staged
+from tripwright.llm.staging import staged, unused
 from tripwright.llm.text import SPACES
 
 #: Bits of the points of the schedule.
 POINT_BITS = 48
 
 
+def _text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 @dataclass(frozen=True)
 class Mix:
     """What mix_sources() finds.
@@ -91,9 +95,9 @@ def mix_sources(
 
     Null and empty texts have size 0 and are never taken. Repeated rows are rows like others.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text = _text(text_col)
     sized = row_identity(docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.xxhash64(text).alias("text_hash"),
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.xxhash64(text).alias("text_hash"),
         F.regexp_count(text, F.lit(f"[^{SPACES}]+")).cast("long").alias("size"),
     ), ["doc_id", "source", "text_hash"], "key", "copy")
     sized = staged(sized, "mix-sizes")
@@ -123,3 +127,18 @@ def mix_sources(
     documents = placed.join(taken, ["key", "copy"], "left").select(
         "key", "copy", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     return Mix(documents, pieces)
+
+
+def draw_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The rows of docs as often as mix_sources() takes them: not at all, once, or several times.
+
+    Texts stay whole. At most one document of a source is taken in part; it is rounded.
+    """
+    text_hash, key, copy, times = unused(docs, "_text_hash", "_key", "_copy", "_times")
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    taken = (mix.documents.where("taken > 0")
+             .select(F.col("key").alias(key), F.col("copy").alias(copy), F.round(F.col("taken") / F.col("size")).cast("int").alias(times)))
+    hashed = docs.withColumn(text_hash, F.xxhash64(_text(text_col)))
+    rows = row_identity(hashed, [id_col, source_col, text_hash], key, copy)
+    return (rows.join(taken.where(F.col(times) > 0), [key, copy])
+            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.graph import connected_components
-from tripwright.llm.staging import staged
+from tripwright.llm.staging import staged, unused
 from tripwright.llm.text import mix, pieces, shingles, words
 
 
@@ -121,10 +121,11 @@ def near_duplicates(
        component by then is compared with all its blocks.
     4. Verified links make components.
 
-    Returns (id_col, n_shingles, component_id, kept), a row for each input row.
+    Returns (id_col, n_shingles, component_id, kept, row_hash), a row for each input row.
     component_id is the smallest id of the component, kept whether it is the row's own;
     a row without an id has the smallest id of its component, if any, and stays only
-    where there is none. Rows repeated with one id share its fate.
+    where there is none. Rows repeated with one id share its fate. row_hash is the hash of
+    a row's id and text.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +169,19 @@ def near_duplicates(
     smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = joined.join(smallest, "component").select("set_id", "component_id")
     own = F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return signed.select("id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("id")).alias("kept"))
+    return signed.select("id", "n_shingles", "set_id", "row_hash").join(labels, "set_id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("id")).alias("kept"), "row_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One row of each group of near_duplicates(), that with the smallest id, and all rows in none.
+
+    Rows repeated with the same id and text are one; blank texts and rows without a
+    near copy stay.
+    """
+    (row_hash,) = unused(docs, "_row_hash")
+    kept = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("kept").select(F.col("row_hash").alias(row_hash))
+    return docs.withColumn(row_hash, F.xxhash64(id_col, text_col)).join(kept, row_hash, "left_semi").dropDuplicates([row_hash]).drop(row_hash)
 
 
 def _links_between_blocks(large: DataFrame, found: DataFrame, find, block_shingles: int) -> DataFrame:

@@ -75,13 +75,13 @@ def find_boundaries(keys: DataFrame, shards: int, tolerance: float, split_above:
 
 def shard_documents(
     docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
-    tolerance: float = 0.002, split_above: float = 0.01, block_rows: int = 100_000,
+    tolerance: float = 0.002, split_above: float = 0.01, block_bytes: int = 1 << 25,
 ) -> DataFrame:
     """Deal all rows into shards 0 to shards - 1 of near equal size.
 
     A row's size is the UTF-8 bytes of its text (null: none) plus 1. Rows are in hash
     order, equal texts together; boundaries come from find_boundaries(). The texts
-    move once, to their place: (shard, block) with about `block_rows` rows each, so that
+    move once, to their place: (shard, block) with about `block_bytes` each, so that
     neither a shard nor a group of equal texts is one task's work. Repeated rows and
     null ids are rows like others. An empty table stays empty.
 
@@ -93,7 +93,7 @@ def shard_documents(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keys = staged(docs.select(sort_key(id_col, text).alias("key"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size")), "shard-keys")
     boundaries = find_boundaries(keys, shards, tolerance, split_above)
-    blocks = max(1, keys.count() // (shards * block_rows))
+    blocks = max(1, (keys.agg(F.sum("size")).first()[0] or 0) // (shards * block_bytes))
 
     def place(k: Column) -> tuple[Column, Column]:
         shard = sum((F.when(k >= b, 1).otherwise(0) for b in boundaries), F.lit(0)).cast("int")

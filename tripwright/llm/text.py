@@ -17,12 +17,6 @@ import pyarrow.compute as pc
 #: The characters between words, as a character class for regular expressions.
 SPACES = r"\x20\x09-\x0D"
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"): ord("Z") + 1] += 32
-
-_CODES = np.random.default_rng(20240117).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -104,14 +98,18 @@ def words_of_bytes(data: np.ndarray, bounds: np.ndarray, word_chars: np.ndarray
     """As words(), of rows given as bytes and offsets."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_SPACE[data] if word_chars is None else word_chars[data]
+    inside[1:-1] = (data != 0x20) & (data - np.uint8(0x09) >= 5) if word_chars is None else word_chars[data]
     edge = np.zeros(n + 1, bool)
     edge[bounds] = True
     start = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
     end = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
+    # a word's hash is a difference of prefix sums, shifted back to the start of the text
     power, inverse = _power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[_LOWER[data]] * power[:n], out=sums[1:])
+    sums[1:] = data + ((data - np.uint8(ord("A")) < 26).view(np.uint8) << np.uint8(5))
+    sums[1:] += np.uint64(1)
+    sums[1:] *= power[:n]
+    np.cumsum(sums, out=sums)
     hashes = mix((sums[end] - sums[start]) * inverse[start])
     return Words(start, end, hashes, np.searchsorted(start, bounds))
 
