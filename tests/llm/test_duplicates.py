@@ -23,7 +23,7 @@ def test_exact_copies(docs, rows):
     for counters in (1000, 20):  # with few counters only the most frequent texts are resolved early
         got = mark_copies(docs, counters=counters).collect()
         assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got) == want
-        assert Counter(r.text_sha256 for r in got if r.kept) == Counter(groups)
+        assert Counter(r.text_sha256 for r in got if r.kept) == Counter(list(groups))
         assert all(r.doc_id == r.keep_id for r in got if r.kept)
 
 

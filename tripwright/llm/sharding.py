@@ -70,7 +70,7 @@ def find_boundaries(keys: DataFrame, shards: int, tolerance: float, split_above:
                 b.done = True
                 if after < before:
                     b.start += 1 << width
-    return [b.start for b in boundaries]
+    return [min(b.start, (1 << KEY_BITS) - 1) for b in boundaries]
 
 
 def shard_documents(
