@@ -104,7 +104,7 @@ def _repeats_of_shard(doc: np.ndarray, at: np.ndarray, size: np.ndarray, anchor:
     return doc[entry[hit[new]]], at[entry[hit[new]]] + step[hit[new]], at[entry[hit[last]]] + step[hit[last]] + length
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 1 << 24) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 1 << 22) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8 bytes, null as none. Strings are those of the input, they may
