@@ -45,6 +45,12 @@ def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return data[np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)]
 
 
+def _chunks(size: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
+    """Stretches in turn, about `most` bytes at once, which bounds the memory of work on all of them."""
+    cuts = np.searchsorted(np.cumsum(size), np.arange(most, size.sum() + most, most), "right")
+    yield from (slice(a, b) for a, b in zip([0, *cuts[:-1]], [*cuts[:-1], len(size)], strict=True) if b > a)
+
+
 def _repeated(keys: np.ndarray) -> np.ndarray:
     _, which, n = np.unique(keys, return_inverse=True, return_counts=True)
     return n[which] > 1
@@ -67,17 +73,18 @@ def _repeats_of_shard(doc: np.ndarray, at: np.ndarray, size: np.ndarray, anchor:
     doc, at, size, start = doc[likely], at[likely], size[likely], first[likely]
     if not len(doc):
         return doc, at, at
-    data = _gather(data, start, size)
 
     # equal stretches are sorted once, for the smallest of their documents
-    first = np.cumsum(size) - size
     power = np.cumprod(np.full(256, 0xD6E8FEB86659FD93, np.uint64))
-    inside = np.arange(len(data)) - np.repeat(first, size)
-    value = np.add.reduceat(mix(data + np.uint64(1)) * power[inside], first) + size.astype(np.uint64)
+    value = size.astype(np.uint64)
+    for part in _chunks(size):
+        first = np.cumsum(size[part]) - size[part]
+        place = power[np.arange(size[part].sum()) - np.repeat(first, size[part])]
+        value[part] += np.add.reduceat(mix(_gather(data, start[part], size[part]) + np.uint64(1)) * place, first)
     _, one, which = np.unique(value, return_index=True, return_inverse=True)
     owner = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(owner, which, doc)
-    own_size, own_data = size[one], _gather(data, first[one], size[one])
+    own_size, own_data = size[one], _gather(data, start[one], size[one])
     begin = np.cumsum(own_size) - own_size
 
     # 1 ends a stretch and 0 the text; bytes follow
@@ -93,18 +100,20 @@ def _repeats_of_shard(doc: np.ndarray, at: np.ndarray, size: np.ndarray, anchor:
     smallest = np.full(len(own_data), np.iinfo(np.int64).max)
     smallest[begin[stretch[order]] + offset[order]] = np.repeat(np.minimum.reduceat(owner[stretch[order]], group), np.diff(np.append(group, len(order))))
 
-    windows = size - length + 1
-    entry = np.repeat(np.arange(len(doc)), windows)
-    step = np.arange(len(entry)) - np.repeat(np.cumsum(windows) - windows, windows)
-    hit = np.flatnonzero(smallest[begin[which[entry]] + step] < doc[entry])
-    if not len(hit):
-        return doc[:0], at[:0], at[:0]
-    new = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(entry[hit]) > 0)))
-    last = np.append(new[1:], len(hit)) - 1
-    return doc[entry[hit[new]]], at[entry[hit[new]]] + step[hit[new]], at[entry[hit[last]]] + step[hit[last]] + length
+    out = []
+    for part in _chunks(size):
+        windows, own_doc, own_at = size[part] - length + 1, doc[part], at[part]
+        entry = np.repeat(np.arange(len(own_doc)), windows)
+        step = np.arange(len(entry)) - np.repeat(np.cumsum(windows) - windows, windows)
+        hit = np.flatnonzero(smallest[begin[which[part]][entry] + step] < own_doc[entry])
+        if len(hit):
+            new = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(entry[hit]) > 0)))
+            last = np.append(new[1:], len(hit)) - 1
+            out.append((own_doc[entry[hit[new]]], own_at[entry[hit[new]]] + step[hit[new]], own_at[entry[hit[last]]] + step[hit[last]] + length))
+    return tuple(map(np.concatenate, zip(*out, strict=True))) if out else (doc[:0], at[:0], at[:0])
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 1 << 22) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 1 << 21) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8 bytes, null as none. Strings are those of the input, they may
@@ -125,8 +134,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     shards = max(1, total // shard_bytes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=5)
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", 1 << 23):
                 data, bounds = utf8(piece["text"])
                 row, start, stop, anchor, value = _stretches(data, bounds, length)
                 by_shard = np.argsort(value % shards, kind="stable")
@@ -141,8 +151,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                     out["shard"].append(int(shard[a]))
                     out["n"].append(int(b - a))
                     out["size"].append(int(size.sum()))
-                    out["places"].append(pa.compress(places, "zstd", asbytes=True))
-                    out["data"].append(pa.compress(_gather(data, start[own], size).tobytes(), "zstd", asbytes=True))
+                    out["places"].append(codec.compress(places, asbytes=True))
+                    out["data"].append(codec.compress(_gather(data, start[own], size).tobytes(), asbytes=True))
                 yield pa.RecordBatch.from_pydict(out, pa.schema([("shard", pa.int64()), ("n", pa.int64()), ("size", pa.int64()), ("places", pa.binary()), ("data", pa.binary())]))
 
     def search(table: pa.Table) -> pa.Table:

@@ -78,9 +78,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     length = np.append(np.diff(leftmost) + 1, 1)
     power = np.cumprod(np.full(n, 0x9E3779B97F4A7C15, np.uint64))
     sums = np.append(np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(7)) * power))
+    del power
     # sums of two stretches are compared after moving them to the same power
     inverse = np.cumprod(np.full(n, pow(0x9E3779B97F4A7C15, -1, 2**64), np.uint64))
     value = (sums[np.minimum(leftmost + length, n)] - sums[leftmost]) * inverse[leftmost]
+    del sums, inverse
     by_order = number[order]
     new = (np.diff(value[by_order]) != 0) | (np.diff(length[by_order]) != 0)
     rank = np.empty(len(leftmost), np.int64)
