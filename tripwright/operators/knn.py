@@ -71,9 +71,10 @@ def _dist(p: int, pen: F.Column) -> F.Column:
     return F.sqrt(sum((d * d for d in diffs), F.lit(0.0)) + pen)
 
 
-def _cells(level_col: F.Column, prefix: str = "") -> list[F.Column]:
+def _cells(level_col: F.Column, origin: float) -> list[F.Column]:
+    """Grid cells per coordinate, counted from -origin so that one cell of the top level holds every row."""
     width = F.lit(BASE_WIDTH) * F.pow(F.lit(2.0), level_col.cast("double"))
-    return [F.floor(F.col(f"{prefix}u{i}") / width).cast("bigint") for i in range(4)]
+    return [F.floor((F.col(f"u{i}") + F.lit(origin)) / width).cast("bigint") for i in range(4)]
 
 
 def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe], k: int, p: int,
@@ -98,18 +99,18 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
 
     # 1. Upper bound r per query from the finest level with at least k rows in its cell.
     tl = train.withColumn("L", F.explode(levels))
-    tl = tl.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L")))])
+    tl = tl.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L"), span))])
     own = tl.groupBy("ctx", "pc", "vc", "L", "c0", "c1", "c2", "c3").agg(F.count(F.lit(1)).alias("cnt"))
     anyb = tl.groupBy("ctx", "L", "c0", "c1", "c2", "c3").agg(F.count(F.lit(1)).alias("cnt"))
     ql = queries.withColumn("L", F.explode(levels))
-    ql = ql.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L")))])
+    ql = ql.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L"), span))])
     cell_keys = ["ctx", "L", "c0", "c1", "c2", "c3"]
     own_lvl = ql.join(own.where(F.col("cnt") >= k), cell_keys + ["pc", "vc"]).groupBy("ctx", "qid").agg(
         F.min("L").alias("L_own"))
     any_lvl = ql.join(anyb.where(F.col("cnt") >= k), cell_keys).groupBy("ctx", "qid").agg(F.min("L").alias("L_any"))
     pick = queries.join(own_lvl, ["ctx", "qid"], "left").join(any_lvl, ["ctx", "qid"], "left").withColumn(
         "L", F.coalesce("L_own", "L_any")).withColumn("same_block", F.col("L_own").isNotNull())
-    pick = pick.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L")))])
+    pick = pick.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L"), span))])
     t_alias = tl.alias("t")
     q_alias = pick.alias("q")
     cond = [F.col("q.ctx") == F.col("t.ctx"), F.col("q.L") == F.col("t.L")] + [
@@ -133,7 +134,8 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
     if p == 1:
         rc = F.col("q.r") - F.col("pn.pen")
     else:
-        rc = F.sqrt(F.col("q.r") * F.col("q.r") - F.col("pn.pen"))
+        left = F.col("q.r") * F.col("q.r") - F.col("pn.pen")
+        rc = F.when(left >= 0, F.sqrt(left)).otherwise(F.lit(-1.0))  # a root of less than 0 is NaN, which counts as large
     qb = qb.select(F.col("q.ctx").alias("ctx"), F.col("q.qid").alias("qid"), F.col("q.r").alias("r"),
                    *[F.col(f"q.u{i}").alias(f"u{i}") for i in range(4)],
                    F.col("pn.bpc").alias("bpc"), F.col("pn.bvc").alias("bvc"), F.col("pn.pen").alias("pen"),
@@ -143,13 +145,13 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
     qb = qb.withColumn("L", F.least(lvl.cast("int"), F.lit(top)))
     width = F.lit(BASE_WIDTH) * F.pow(F.lit(2.0), F.col("L").cast("double"))
     for i in range(4):
-        lo = F.floor((F.col(f"u{i}") - F.col("rc")) / width).cast("bigint")
-        hi = F.floor((F.col(f"u{i}") + F.col("rc")) / width).cast("bigint")
+        lo = F.floor((F.col(f"u{i}") + F.lit(span) - F.col("rc")) / width).cast("bigint")
+        hi = F.floor((F.col(f"u{i}") + F.lit(span) + F.col("rc")) / width).cast("bigint")
         qb = qb.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
     qb = qb.persist()
     needed = [r[0] for r in qb.select("L").distinct().collect()]
     tn = train.withColumn("L", F.explode(F.array(*[F.lit(int(L)) for L in needed] or [F.lit(0)])))
-    tn = tn.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L")))])
+    tn = tn.select("*", *[c.alias(f"c{i}") for i, c in enumerate(_cells(F.col("L"), span))])
     q2, t2 = qb.alias("q"), tn.alias("t")
     cond2 = [F.col("q.ctx") == F.col("t.ctx"), F.col("q.L") == F.col("t.L"), F.col("q.bpc") == F.col("t.pc"),
              F.col("q.bvc") == F.col("t.vc")] + [F.col(f"q.c{i}") == F.col(f"t.c{i}") for i in range(4)]

@@ -90,8 +90,11 @@ def solve_lasso(sxx: np.ndarray, sxy: np.ndarray, n: float, alpha: float, tol: f
 
     ``start`` warm-starts the descent (the solution for a nearby penalty);
     sweeps stop when no weight moves by more than tol relative to the largest.
+    ArithmeticError if that isn't so after max_sweeps.
     """
     d = sxx.shape[0]
+    if not d:
+        return np.zeros(0)
     w = np.zeros(d) if start is None else np.array(start, dtype=float)
     diag = np.diag(sxx) / n
     g = (sxy - sxx @ w) / n
@@ -108,8 +111,8 @@ def solve_lasso(sxx: np.ndarray, sxy: np.ndarray, n: float, alpha: float, tol: f
                 w[j] = new
                 delta = max(delta, abs(new - old))
         if delta <= tol * max(1.0, float(np.abs(w).max())):
-            break
-    return w
+            return w
+    raise ArithmeticError(f"the lasso for alpha={alpha} still moves by {delta:g} after {max_sweeps} sweeps")
 
 
 def lasso_objective(sxx, sxy, syy, n, w, alpha) -> float:

@@ -90,13 +90,11 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
     per_fold = {r[fold_col]: r for r in base.groupBy(fold_col).agg(*aggs).collect()}
     fold_keys = sorted(per_fold)
     contexts = [ALL] + list(folds)
-    # Exact quartiles per context from merged value counts.
+    # Exact quartiles per context, selected between sketched brackets, so that no task sorts a whole column.
     parts = ", ".join(f"'{c}', cast(`{c}` as double)" for c in MODEL_NUMERIC)
     long = base.selectExpr(fold_col, f"stack({len(MODEL_NUMERIC)}, {parts}) as (column_name, value)")
-    vc = long.groupBy(fold_col, "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    vc = vc.withColumn("context", F.explode(_contexts_of(F.col(fold_col), list(folds))))
-    qs = exact_quantiles(vc, "value", [0.25, 0.5, 0.75], ["context", "column_name"], ["q25", "q50", "q75"],
-                         weight_col="_c").collect()
+    long = long.withColumn("context", F.explode(_contexts_of(F.col(fold_col), list(folds))))
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["context", "column_name"], ["q25", "q50", "q75"]).collect()
     quart = {(r["context"], r["column_name"]): r for r in qs}
     out: dict[int, dict[str, Recipe]] = {}
     for ctx in contexts:

@@ -237,21 +237,22 @@ def cell_flow_matrix(spark, data_dir):
 
 # ------------------------------------------------------------ arrival checks
 
-def late_trips(spark, data_dir, late_after_days: float = 1.0):
-    """Per landed file: trips whose pickup lies more than a day before the file's median pickup.
+def late_trips(spark, data_dir):
+    """Per landed file: trips picked up well before the file's main period.
 
-    Files normally carry trips of a short period; rows sent late point back
-    days or weeks. The median per file is exact (a hot backfill file takes the
-    sketch-bracketed path), and rows whose pickup does not parse are counted
-    apart.
+    The period starts at the file's fifth percentile of pickup times. A trip is late if it lies
+    more than a day before that, and also more than a fifth of the time from there to the
+    median, so that a backfill of months has no late trips at its start. Rows whose pickup
+    does not parse are counted apart.
     """
     from tripwright.functions.stats import exact_quantiles
     land = _landing(spark, data_dir).select("file_name", X.parse_pickup().alias("_ts"))
     epoch = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', _ts)")
     secs = land.select("file_name", epoch.cast("double").alias("_s"))
-    med = exact_quantiles(secs, "_s", [0.5], ["file_name"], ["_median"]).drop("n")
-    j = secs.join(med, "file_name", "left")
-    late = F.col("_s") < F.col("_median") - F.lit(late_after_days * 86400.0)
+    period = exact_quantiles(secs, "_s", [0.05, 0.5], ["file_name"], ["_start", "_median"]).drop("n")
+    j = secs.join(period, "file_name", "left")
+    margin = F.greatest(F.lit(86400.0), (F.col("_median") - F.col("_start")) / 5)
+    late = F.col("_s") < F.col("_start") - margin
     return j.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count("_s").alias("parsed_rows"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),
@@ -261,13 +262,15 @@ def late_trips(spark, data_dir, late_after_days: float = 1.0):
 def resent_trips(spark, data_dir):
     """Trip ids sent more than once (ids compared after trimming spaces), and whether values changed.
 
-    One row per re-sent id: how many times it was sent, in how many files,
-    and how many distinct durations and dropoff texts it carried.
+    One row per re-sent id: how many lines of files carry it, in how many files, and how many
+    distinct durations and dropoff times. A line stored twice was sent once, and a time
+    written in another form is the same time.
     """
-    land = _landing(spark, data_dir).withColumn("_id", F.trim("id"))
+    land = _landing(spark, data_dir).select(
+        F.trim("id").alias("_id"), "file_name", "line_no", "trip_duration", X.parse_pickup("dropoff_datetime").alias("_dropoff"))
     g = land.groupBy("_id").agg(
-        F.count(F.lit(1)).alias("times_sent"), F.count_distinct("file_name").alias("files"),
-        F.count_distinct("trip_duration").alias("durations"), F.count_distinct("dropoff_datetime").alias("dropoffs"))
+        F.count_distinct("file_name", "line_no").alias("times_sent"), F.count_distinct("file_name").alias("files"),
+        F.count_distinct("trip_duration").alias("durations"), F.count_distinct("_dropoff").alias("dropoffs"))
     return g.where(F.col("times_sent") > 1).select(
         F.col("_id").alias("id"), "times_sent", "files", "durations", "dropoffs",
         ((F.col("durations") > 1) | (F.col("dropoffs") > 1)).alias("corrected"))

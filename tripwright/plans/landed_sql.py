@@ -267,16 +267,16 @@ n AS (SELECT max(line_no) AS n FROM f),
 b AS (SELECT least(greatest(CASE WHEN -1000 < 0 THEN -1000 + n ELSE -1000 END, 0), n) AS s, n AS e FROM n)
 SELECT file_name, line_no, {TRIP} FROM f, b WHERE line_no - 1 >= b.s AND line_no - 1 < b.e"""
 
-RESENT_TRIPS = """SELECT id, times_sent, files, durations, dropoffs, (durations > 1 OR dropoffs > 1) AS corrected FROM (
-  SELECT trim(id) AS id, count(*) AS times_sent, count(DISTINCT file_name) AS files,
-         count(DISTINCT trip_duration) AS durations, count(DISTINCT dropoff_datetime) AS dropoffs
+RESENT_TRIPS = f"""SELECT id, times_sent, files, durations, dropoffs, (durations > 1 OR dropoffs > 1) AS corrected FROM (
+  SELECT trim(id) AS id, count(DISTINCT (file_name, line_no)) AS times_sent, count(DISTINCT file_name) AS files,
+         count(DISTINCT trip_duration) AS durations, count(DISTINCT {PICKUP_TS.replace("pickup", "dropoff")}) AS dropoffs
   FROM trip_landing GROUP BY trim(id)) WHERE times_sent > 1"""
 LATE_TRIPS = f"""WITH t AS (SELECT file_name, epoch({PICKUP_TS}) AS s FROM trip_landing),
-m AS (SELECT file_name, quantile_cont(s, 0.5) AS med FROM t GROUP BY file_name)
-SELECT t.file_name, count(*) AS rows, count(s) AS parsed_rows,
-       count(*) FILTER (WHERE s < med - 86400.0) AS late_rows,
-       CASE WHEN count(s) > 0 THEN (count(*) FILTER (WHERE s < med - 86400.0)) / count(s) END AS late_share
-FROM t JOIN m USING (file_name) GROUP BY t.file_name"""
+m AS (SELECT file_name, quantile_cont(s, 0.05) AS q, quantile_cont(s, 0.5) AS med FROM t GROUP BY file_name),
+l AS (SELECT t.file_name, s, s < q - greatest(86400.0, (med - q) / 5) AS late FROM t JOIN m USING (file_name))
+SELECT file_name, count(*) AS rows, count(s) AS parsed_rows, count(*) FILTER (WHERE late) AS late_rows,
+       CASE WHEN count(s) > 0 THEN (count(*) FILTER (WHERE late)) / count(s) END AS late_share
+FROM l GROUP BY file_name"""
 
 DENSITY_CURVE = f"""WITH {CAL_CTE},
 lv AS (SELECT 'trip_duration' AS column_name, CAST(trip_duration AS DOUBLE) AS v FROM cal

@@ -20,6 +20,10 @@ from tripwright.workspace import path_exists
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
 
 
+#: Rows that one task writes of a batch.
+WRITE_ROWS = 1 << 20
+
+
 class SchemaMismatch(ValueError):
     """A batch's columns differ from the store's."""
 
@@ -58,9 +62,13 @@ class TripStore:
         return self.read().where(F.col("_batch_id") < batch_id).count()
 
     def write(self, rows: DataFrame) -> None:
-        """Write rows that already carry _row_id and _batch_id, replacing their batches."""
+        """Write rows that already carry _row_id and _batch_id, replacing their batches.
+
+        A batch is written in blocks of WRITE_ROWS rows, so that a large one takes many tasks and
+        each file holds a narrow range of row ids.
+        """
         (rows.select(*STORE_COLUMNS)
-         .repartition("_batch_id")
+         .repartition("_batch_id", F.floor(F.col("_row_id") / WRITE_ROWS))
          .sortWithinPartitions("_batch_id", "_row_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_batch_id").parquet(self.path))
