@@ -14,7 +14,7 @@ from tripwright.llm.suffix_array import common_prefixes, suffix_array
 from tripwright.llm.text import mix, pieces, utf8
 
 #: Bytes of an anchor: of all such strings in a window, that with the least hash decides on its shard.
-ANCHOR = 8
+ANCHOR = 6
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -26,7 +26,7 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     n, span = len(data), length - ANCHOR + 1
     if n < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    grams = np.ndarray(n - ANCHOR + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    grams = np.ndarray(n - ANCHOR + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,)) & np.uint64((1 << 8 * ANCHOR) - 1)
     least = (mix(grams) & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= span:
@@ -120,7 +120,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     overlap, and none crosses documents. Repeats within a document or among rows with the
     same id stay, and rows without an id are left as they are.
 
-    1. A string's anchor is the substring of eight bytes in it with the least hash. Runs of strings with
+    1. A string's anchor is the substring of six bytes in it with the least hash. Runs of strings with
        the same anchor travel together to the anchor's shard, so that equal strings meet.
     2. A shard drops what can't repeat and sorts the rest in a suffix array; neighbours that
        share `length` bytes are one string, and its smallest document keeps it.
@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     shards = max(1, total // shard_bytes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=5)
+        codec = pa.Codec("zstd", compression_level=7)
         for batch in batches:
             for piece in pieces(batch, "text", 1 << 23):
                 data, bounds = utf8(piece["text"])
@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 for a, b in zip(first := np.flatnonzero(np.diff(shard, prepend=-1)), np.append(first[1:], len(shard)), strict=True):
                     own = slice(a, b)
                     size = stop[own] - start[own]
-                    places = b"".join([ids[row[own]].astype(np.int64).tobytes(), (start[own] - bounds[row[own]]).astype(np.int32).tobytes(),
+                    places = b"".join([ids[row[own]].astype(np.int64).tobytes(), np.diff(start[own] - bounds[row[own]], prepend=0).astype(np.int32).tobytes(),
                                        size.astype(np.uint8).tobytes(), (anchor[own] - start[own]).astype(np.uint8).tobytes()])
                     out["shard"].append(int(shard[a]))
                     out["n"].append(int(b - a))
@@ -161,6 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             n, places = r["n"], pa.decompress(r["places"], r["n"] * 14, "zstd", asbytes=True)
             for i, (kind, a, b) in enumerate(((np.int64, 0, 8), (np.int32, 8, 12), (np.uint8, 12, 13), (np.uint8, 13, 14))):
                 parts[i].append(np.frombuffer(places[a * n: b * n], kind).astype(np.int64))
+            parts[1][-1] = np.cumsum(parts[1][-1])  # places come as differences, which pack better
             parts[4].append(np.frombuffer(pa.decompress(r["data"], r["size"], "zstd", asbytes=True), np.uint8))
         doc, start, stop = _repeats_of_shard(*map(np.concatenate, parts), length)
         return pa.table({"id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
