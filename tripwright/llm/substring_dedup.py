@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=5)
         for batch in batches:
-            for piece in pieces(batch, "text", 1 << 23):
+            for piece in pieces(batch, "text", 1 << 22):
                 data, bounds = utf8(piece["text"])
                 row, start, stop, anchor, value = _stretches(data, bounds, length)
                 by_shard = np.argsort(value % shards, kind="stable")
