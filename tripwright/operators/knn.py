@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.preprocess import Recipe
 from tripwright.schema import COORDINATES
+from tripwright.workspace import new_workspace
 
 BASE_WIDTH = 1.0 / 64
 
@@ -82,6 +83,7 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
     """Top-k training rows per query: (ctx, qid, rank, _row_id, dist, label).
 
     ``queries``: ctx, qid, u0..u3, pc, vc. ``train``: ctx, _row_id, label, u0..u3, pc, vc.
+    The result is written as a table of its own, after which the cached inputs are released.
     """
     spark = queries.sparkSession
     queries, train = queries.persist(), train.persist()
@@ -160,7 +162,26 @@ def neighbours(queries: DataFrame, train: DataFrame, recipes: dict[int, Recipe],
                                      F.col("t.label").alias("label"))
     cand = cand.where(F.col("dist") <= F.col("r"))
     w = Window.partitionBy("ctx", "qid").orderBy("dist", "_row_id")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).drop("r")
+    path = new_workspace(spark, "neighbours").path("found")
+    cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).drop("r").write.parquet(path)
+    for frame in (qb, queries, train):
+        frame.unpersist()
+    return spark.read.parquet(path)
+
+
+def predict_nearest(examples: DataFrame, recipe: Recipe, df: DataFrame, out: str = "prediction", k: int = 5,
+                    weights: str = "uniform", p: int = 2) -> DataFrame:
+    """Append the mean label of the ``k`` nearest ``examples`` to every row of ``df``.
+
+    Rows with equal inputs have equal neighbours, so each combination of inputs is searched once.
+    """
+    inputs = F.array(*[F.col(c).cast("double") for c in COORDINATES + ["passenger_count", "vendor_id"]])
+    keyed = df.withColumn("_inputs", inputs)
+    queries = encode(keyed.dropDuplicates(["_inputs"]), recipe, 0, [F.col("_inputs").alias("qid")])
+    train = encode(examples, recipe, 0, ["_row_id", F.col("log_trip_duration").alias("label")])
+    found = predict_from_neighbours(neighbours(queries, train, {0: recipe}, k, p), k, weights)
+    return keyed.join(found.select(F.col("qid").alias("_inputs"), F.col("prediction").alias(out)), "_inputs",
+                      "left").drop("_inputs")
 
 
 def encode_contexts(rows: DataFrame, recipes: dict[int, Recipe], ctx_col: str, keep: list) -> DataFrame:

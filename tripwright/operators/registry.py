@@ -1,8 +1,8 @@
 """Model store, aliases and version ledger.
 
 A fitted model is saved under ``<root>/<family>/<model_id>``: a one-row JSON
-description (family, recipe statistics, linear coefficients) and, for tree
-models, the MLlib model beside it. Names resolve through an append-only alias
+description (family, recipe statistics, linear coefficients) and, beside it,
+the MLlib model of trees and the training rows of nearest neighbours. Names resolve through an append-only alias
 table (``family`` and ``latest``); the newest row per alias wins, so saving
 never rewrites earlier versions. All writes go through Spark, so the root can
 be any shared file system.
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,11 @@ from pyspark.sql import types as T
 
 from tripwright.operators.linear import LinearFit
 from tripwright.operators.preprocess import Recipe
+from tripwright.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 from tripwright.workspace import path_exists
 
+#: What nearest neighbours need of a training row.
+EXAMPLE_COLUMNS = ["_row_id", *MODEL_NUMERIC, *MODEL_CATEGORICAL, "log_trip_duration"]
 FAMILIES = ("LR", "Ridge", "Lasso", "KNN", "DT", "RF")
 
 
@@ -35,6 +38,7 @@ class TripModel:
     recipe: Recipe
     linear: LinearFit | None = None
     ml_model: object | None = None
+    examples: DataFrame | None = None  # the training rows, which nearest neighbours predict from
     params: dict = field(default_factory=dict)
     model_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
@@ -44,6 +48,9 @@ class TripModel:
         if self.ml_model is not None:
             from tripwright.operators.trees import predict_ml
             return predict_ml(self.ml_model, self.recipe, df, out)
+        if self.examples is not None:
+            from tripwright.operators.knn import predict_nearest
+            return predict_nearest(self.examples, self.recipe, df, out, **self.params)
         raise ValueError(f"model {self.family} has nothing to predict with")
 
     def describe(self) -> str:
@@ -77,9 +84,13 @@ class ModelStore:
             f"{path}/spec")
         if model.ml_model is not None:
             model.ml_model.write().overwrite().save(f"{path}/ml")
+        if model.examples is not None:
+            model.examples.select(*EXAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{path}/examples")
         now = dt.datetime.now()
         seq = int(now.timestamp() * 1e6)
         names = aliases if aliases is not None else (model.family, "latest")
+        if not names:
+            return path
         rows = [(a, path, model.model_id, now, seq) for a in names]
         self.spark.createDataFrame(rows, _ALIAS_SCHEMA).write.mode("append").parquet(self.alias_path)
         return path
@@ -104,10 +115,11 @@ class ModelStore:
         if spec.get("ml_class"):
             from tripwright.operators.trees import load_ml
             ml = load_ml(spec["ml_class"], f"{path}/ml")
-        return TripModel(spec["family"], recipe, linear, ml, spec.get("params", {}), spec["model_id"])
+        rows = self.spark.read.parquet(f"{path}/examples") if path_exists(self.spark, f"{path}/examples") else None
+        return TripModel(spec["family"], recipe, linear, ml, rows, spec.get("params", {}), spec["model_id"])
 
 
-_LEDGER_SCHEMA = T.StructType([
+LEDGER_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()), T.StructField("saved_at", T.TimestampType()),
     T.StructField("family", T.StringType()), T.StructField("recipe", T.StringType()),
     T.StructField("best_params", T.MapType(T.StringType(), T.StringType())),
@@ -116,18 +128,16 @@ _LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def version_row(model: TripModel, cv_mae: float | None, n_train: int) -> tuple:
+    """The ledger's row for ``model``; feature_names lists every model input, also those a recipe leaves out."""
+    return (model.model_id, dt.datetime.now(), model.family, model.recipe.name,
+            {k: repr(v) if isinstance(v, float) else str(v) for k, v in model.params.items()},
+            None if cv_mae is None else float(cv_mae), int(n_train), replace(model.recipe, drop_first=False).feature_names())
+
+
 def record_version(spark: SparkSession, ledger_path: str, model: TripModel, cv_mae: float | None,
                    n_train: int) -> DataFrame:
     """Append one version row for ``model`` to the ledger; returns that row."""
-    row = (model.model_id, dt.datetime.now(), model.family, model.recipe.name,
-           {k: repr(v) if isinstance(v, float) else str(v) for k, v in model.params.items()},
-           None if cv_mae is None else float(cv_mae), int(n_train), model.recipe.feature_names())
-    df = spark.createDataFrame([row], _LEDGER_SCHEMA)
+    df = spark.createDataFrame([version_row(model, cv_mae, n_train)], LEDGER_SCHEMA)
     df.write.mode("append").parquet(ledger_path)
     return df
-
-
-def latest_versions(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The last saved version per family."""
-    led = spark.read.parquet(ledger_path)
-    return led.groupBy("family").agg(F.max_by(F.struct(*led.columns), "saved_at").alias("v")).select("v.*")

@@ -5,7 +5,8 @@ sampled quantiles), so split points differ from an exhaustive search, while
 the laws that matter hold: each prediction is the mean label of the training
 rows in its leaf, every leaf holds at least ``min_leaf`` rows, and a tree of
 depth d has at most 2^d leaves. Forests consider every feature at each split.
-MLlib caps depth at 30, which stands in for "unlimited".
+Trees of unlimited depth grow to MLlib's 30 levels while each leaf holds
+LEAF_SHARE of the rows, so a forest stays as small on any amount of data.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from tripwright.operators.preprocess import Recipe
 
 MAX_DEPTH = 30
+#: The least share of the training rows in a leaf of a tree of unlimited depth: 1000 leaves at most.
+LEAF_SHARE = 0.001
 # Node statistics aggregated per pass; larger values grow deep trees in fewer passes.
 NODE_MEMORY_MB = 2048
 # Recipes that grow identical trees: min-max and standard scaling are both
@@ -48,11 +51,13 @@ def fit_tree(train: DataFrame, recipe: Recipe, max_depth: int = 7, min_leaf: int
 
 
 def fit_forest(train: DataFrame, recipe: Recipe, num_trees: int = 10, max_depth: int | None = None,
-               label: str = "log_trip_duration", seed: int = 42) -> RandomForestRegressionModel:
+               label: str = "log_trip_duration", seed: int = 42,
+               leaf_share: float = LEAF_SHARE) -> RandomForestRegressionModel:
     data = assemble(recipe, train, [label])
     depth = MAX_DEPTH if max_depth is None else min(int(max_depth), MAX_DEPTH)
     est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(num_trees), maxDepth=depth,
                                 featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
+                                minWeightFractionPerNode=leaf_share if max_depth is None else 0.0,
                                 maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
     return est.fit(data)
 

@@ -14,6 +14,7 @@ grouped aggregate adds up. The data is read once for the whole grid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,12 +71,17 @@ class ContextRecipes:
         return M, t
 
 
-def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold") -> ContextRecipes:
-    """Fit the three recipes on every training context of complete rows.
+def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold",
+                        names: Sequence[str] = RECIPES) -> ContextRecipes:
+    """Fit the recipes ``names`` on every training context of complete rows.
 
     ``rows`` must hold the six model inputs with no missing value (clean rows),
-    so the fills are fitted but never applied.
+    so the fills are fitted but never applied. Where only the fill of option1
+    needs a median, it comes from a sketch in the same pass as the means;
+    exact quartiles are selected for option2 alone, which scales by them.
     """
+    contexts = [ALL] + list(folds)
+    robust = "option2" in names
     if not folds:
         rows = rows.withColumn(fold_col, F.lit(-2))
     base = rows.select(fold_col, *MODEL_NUMERIC, *MODEL_CATEGORICAL)
@@ -87,15 +93,20 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
         aggs += [F.sum(x).alias(f"s_{c}"), F.sum(x * x).alias(f"ss_{c}"), F.min(c).alias(f"mn_{c}"),
                  F.max(c).alias(f"mx_{c}")]
     aggs += [F.collect_set(c).alias(f"cat_{c}") for c in MODEL_CATEGORICAL]
+    quart = {}
+    if "option1" in names and not robust:
+        medians = base.agg(*[F.percentile_approx(F.when(F.col(fold_col) != ctx, F.col(c)), 0.5).alias(f"{ctx}_{c}")
+                             for ctx in contexts for c in MODEL_NUMERIC]).first()
+        quart = {(ctx, c): {"q25": None, "q50": medians[f"{ctx}_{c}"], "q75": None}
+                 for ctx in contexts for c in MODEL_NUMERIC}
     per_fold = {r[fold_col]: r for r in base.groupBy(fold_col).agg(*aggs).collect()}
     fold_keys = sorted(per_fold)
-    contexts = [ALL] + list(folds)
-    # Exact quartiles per context, selected between sketched brackets, so that no task sorts a whole column.
-    parts = ", ".join(f"'{c}', cast(`{c}` as double)" for c in MODEL_NUMERIC)
-    long = base.selectExpr(fold_col, f"stack({len(MODEL_NUMERIC)}, {parts}) as (column_name, value)")
-    long = long.withColumn("context", F.explode(_contexts_of(F.col(fold_col), list(folds))))
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["context", "column_name"], ["q25", "q50", "q75"]).collect()
-    quart = {(r["context"], r["column_name"]): r for r in qs}
+    if robust:
+        parts = ", ".join(f"'{c}', cast(`{c}` as double)" for c in MODEL_NUMERIC)
+        long = base.selectExpr(fold_col, f"stack({len(MODEL_NUMERIC)}, {parts}) as (column_name, value)")
+        long = long.withColumn("context", F.explode(_contexts_of(F.col(fold_col), list(folds))))
+        qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["context", "column_name"], ["q25", "q50", "q75"])
+        quart = {(r["context"], r["column_name"]): r for r in qs.collect()}
     out: dict[int, dict[str, Recipe]] = {}
     for ctx in contexts:
         members = [k for k in fold_keys if k != ctx] if ctx != ALL else fold_keys
@@ -116,7 +127,7 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
             }
         cats = {c: sorted({int(v) for k in members for v in (per_fold[k][f"cat_{c}"] or [])}) for c in MODEL_CATEGORICAL}
         out[ctx] = {}
-        for name in RECIPES:
+        for name in names:
             fill, scaler, drop_first = RECIPE_STEPS[name]
             fills = {c: {"median": stats[c]["q50"], "mean": stats[c]["mean"], "zero": 0.0}[fill] for c in MODEL_NUMERIC}
             scale = {}
@@ -130,7 +141,7 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
                     m, sd = st["min"], st["max"] - st["min"]
                 scale[c] = (float(m), 1.0 if not sd else float(sd))
             out[ctx][name] = Recipe(name, {c: float(v) for c, v in fills.items()}, scale, cats, drop_first)
-    all_cats = out[ALL]["option1"].categories if ALL in out else {c: [] for c in MODEL_CATEGORICAL}
+    all_cats = out[ALL][names[0]].categories if ALL in out else {c: [] for c in MODEL_CATEGORICAL}
     return ContextRecipes(out, shift, all_cats)
 
 
@@ -212,7 +223,7 @@ def score_folds(rows: DataFrame, cr: ContextRecipes, fits: dict, n_settings: int
 def search(rows: DataFrame, settings: list[Setting], k: int = 5, label: str = "log_trip_duration"):
     """Cross-validate every setting; returns (per-setting summary, fold scores, fits, context recipes)."""
     folds = list(range(k))
-    cr = fit_context_recipes(rows, folds)
+    cr = fit_context_recipes(rows, folds, names=sorted({s.recipe for s in settings}))
     moments = L.moments_by(rows, cr.z_columns(), F.col(label).cast("double"), "fold")
     fits = fit_settings(cr, moments, settings, [ALL] + folds)
     scores = score_folds(rows, cr, fits, len(settings), label)

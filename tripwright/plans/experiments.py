@@ -8,16 +8,19 @@ over the store slice or the holdout.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators.registry import FAMILIES, ModelStore
+from tripwright.operators.registry import FAMILIES, ModelStore, TripModel, record_version
 from tripwright.plans.ingest import store_rows
-from tripwright.plans.modeling import METRICS, holdout_rows, _errors, train_model
+from tripwright.plans.modeling import METRICS, _errors, choose_family, fit_slice, holdout_rows, store_slice
 from tripwright.sources.tables import read_table
 from tripwright.workspace import new_workspace
 
+#: Requests trained at the same time.
+PARALLELISM = 4
 HISTORY_SCHEMA = ("iteration bigint, request_id bigint, family string, n_train bigint, n_scored bigint, "
                   "rmse double, mae double")
 
@@ -45,36 +48,44 @@ def check_request(req, store: DataFrame, has_forest: bool) -> str | None:
 
 
 def run_history(spark: SparkSession, requests: DataFrame, store: DataFrame, holdout: DataFrame, ws) -> DataFrame:
-    """Run each train request in request_id order; append and return the history rows."""
-    from tripwright.operators.registry import record_version
+    """Run each train request; append and return the history rows, in request_id order.
+
+    Fits that don't build on one another run at the same time. Their models are stored in request_id
+    order, and before a warm start all earlier ones are.
+    """
     models = ModelStore(spark, ws.models)
     has_forest = False
-    rows, rejected = [], []
-    # The store is immutable during the run, so a request repeating an earlier
-    # (family, slice) trains the same model; it is reused and versioned again.
-    # A warm start depends on the forest stored last, so it is never reused.
-    done: dict[tuple, tuple] = {}
-    for req in requests.orderBy("request_id").collect():
-        reason = check_request(req, store, has_forest)
-        if reason:
-            rejected.append((req["request_id"], reason, dt.datetime.now()))
-            continue
-        key = (req["model_family"], req["slice_start"], req["slice_end"])
-        if not req["warm_start"] and key in done:
-            summary, model, e = done[key]
+    rows, rejected, running = [], [], []
+
+    def train(family: str, start: int, end: int | None, prior: TripModel | None):
+        summary, model, cv = fit_slice(spark, store, ws, family, start, end, prior)
+        return summary, model, cv, _errors(model, holdout).first()
+
+    def store_finished() -> None:
+        for request_id, fit in running:
+            summary, model, cv, e = fit.result()
             models.save(model)
-            record_version(spark, ws.ledger, model, None, int(summary["n_rows"]))
-        else:
-            summary, model = train_model(spark, store, ws, req["model_family"], req["slice_start"], req["slice_end"],
-                                         bool(req["warm_start"]), models_root=ws.models)
-            e = _errors(model, holdout).first()
-            if not req["warm_start"]:
-                done[key] = (summary, model, e)
-        has_forest = has_forest or model.family == "RF"
-        row = (len(rows) + 1, int(req["request_id"]), model.family, int(summary["n_rows"]), int(e["n"]),
-               float(e["rmse"]), float(e["mae"]))
-        rows.append(row)
-        spark.createDataFrame([row], HISTORY_SCHEMA).write.mode("append").parquet(ws.experiments)
+            record_version(spark, ws.ledger, model, cv, summary["n_rows"])
+            rows.append((len(rows) + 1, request_id, model.family, int(summary["n_rows"]), int(e["n"]),
+                         float(e["rmse"]), float(e["mae"])))
+            spark.createDataFrame(rows[-1:], HISTORY_SCHEMA).write.mode("append").parquet(ws.experiments)
+        running.clear()
+
+    with ThreadPoolExecutor(PARALLELISM) as pool:
+        for req in requests.orderBy("request_id").collect():
+            reason = check_request(req, store, has_forest)
+            if reason:
+                rejected.append((req["request_id"], reason, dt.datetime.now()))
+                continue
+            start, end = req["slice_start"], req["slice_end"]
+            family = req["model_family"] or choose_family(store_slice(store, start, end))
+            prior = None
+            if req["warm_start"]:
+                store_finished()
+                prior = models.load("RF")
+            running.append((int(req["request_id"]), pool.submit(train, family, start, end, prior)))
+            has_forest = has_forest or family == "RF"
+        store_finished()
     if rejected:
         spark.createDataFrame(rejected, "request_id bigint, reason string, recorded_at timestamp").write.mode(
             "append").parquet(ws.path("rejected_train_requests"))

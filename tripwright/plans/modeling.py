@@ -10,6 +10,7 @@ tables in the run's workspace, which cuts their lineage before the fits.
 from __future__ import annotations
 
 import random
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -73,13 +74,13 @@ def folded_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def fit_recipe_all(rows: DataFrame, name: str) -> Recipe:
-    return TU.fit_context_recipes(rows, []).recipes[TU.ALL][name]
+    return TU.fit_context_recipes(rows, [], names=(name,)).recipes[TU.ALL][name]
 
 
 def fit_linear_model(rows: DataFrame, family: str = "LR", recipe: str = "option1", alpha: float = 0.0) -> tuple[TripModel, tuple]:
     """Fit LR (min-norm OLS), Ridge or Lasso on all ``rows``; returns (model, centred statistics)."""
     kind = {"LR": "ols", "Ridge": "ridge", "Lasso": "lasso"}[family]
-    cr = TU.fit_context_recipes(rows, [])
+    cr = TU.fit_context_recipes(rows, [], names=(recipe,))
     m = L.moments_by(rows, cr.z_columns(), F.col(LABEL).cast("double"), None)
     fits = TU.fit_settings(cr, m, [TU.Setting(recipe, kind, alpha)], [TU.ALL])
     _b0, _beta, fit, rec, stats = fits[(TU.ALL, 0)]
@@ -319,7 +320,7 @@ def recommend_model(spark, data_dir):
 
 # ---------------------------------------------------------------- train and evaluate
 
-def _slice(store: DataFrame, start: int | None, end: int | None) -> DataFrame:
+def store_slice(store: DataFrame, start: int | None, end: int | None) -> DataFrame:
     start = 0 if start is None else start
     if start < 0 or (end is not None and end < start):
         raise ValueError(f"bad store slice [{start}, {end})")
@@ -329,35 +330,39 @@ def _slice(store: DataFrame, start: int | None, end: int | None) -> DataFrame:
     return store.where(cond)
 
 
-def train_model(spark: SparkSession, store: DataFrame, ws: Workspace, family: str | None = "LR",
-                start: int | None = 0, end: int | None = None, warm_start: bool = False,
-                models_root: str | None = None):
-    """Train one family on a store slice; store it under its family and latest; version it.
+def choose_family(part: DataFrame) -> str:
+    """The family that the profile of these store rows suggests."""
+    return recommend_from_profile(part.select(*TRIP_COLUMNS)).first()["chosen"]
+
 
-    Returns (summary row dict, model). An empty slice is an error.
+def fit_slice(spark: SparkSession, store: DataFrame, ws: Workspace, family: str | None = "LR", start: int | None = 0,
+              end: int | None = None, prior: TripModel | None = None):
+    """Fit one family on a store slice: (summary row dict, model, cross-validated MAE).
+
+    A ``prior`` forest is regrown with more trees. Nothing is stored but the quality report,
+    so several fits may run at once. An empty slice is an error.
     """
-    part = _slice(store, start, end)
+    part = store_slice(store, start, end)
     if part.limit(1).count() == 0:
         raise ValueError("empty store slice")
     if family is None:
-        family = recommend_from_profile(part.select(*TRIP_COLUMNS)).first()["chosen"]
+        family = choose_family(part)
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
     raw = part.select("_row_id", *TRIP_COLUMNS)
     cleaned = C.clean_trips(raw)
     append_quality_history(raw.select(*TRIP_COLUMNS), cleaned, ws.quality_history)
     rows = FE.engineer_features(cleaned, keep=["_row_id"])
-    rows.write.mode("overwrite").parquet(ws.path("train_slice"))
-    rows = spark.read.parquet(ws.path("train_slice"))
+    run = uuid.uuid4().hex
+    rows.write.parquet(ws.path(f"train_slice/{run}"))
+    rows = spark.read.parquet(ws.path(f"train_slice/{run}"))
     n = rows.count()
-    store_m = ModelStore(spark, models_root or ws.models)
     cv = None
     if family == "LR":
         model, _ = fit_linear_model(rows, "LR")
     elif family in ("Ridge", "Lasso"):
-        folded = _assign_folds(rows, 5)
-        folded.write.mode("overwrite").parquet(ws.path("train_folds"))
-        folded = spark.read.parquet(ws.path("train_folds"))
+        _assign_folds(rows, 5).write.parquet(ws.path(f"train_folds/{run}"))
+        folded = spark.read.parquet(ws.path(f"train_folds/{run}"))
         kind = family.lower()
         alphas = TU.RIDGE_ALPHAS if family == "Ridge" else TU.LASSO_ALPHAS
         settings = [TU.Setting(r, kind, a) for r in RECIPES for a in alphas]
@@ -368,12 +373,22 @@ def train_model(spark: SparkSession, store: DataFrame, ws: Workspace, family: st
         model = TripModel(family, rec, fit, params={"alpha": settings[best].alpha})
     else:
         from tripwright.plans import trees_jobs
-        model, cv = trees_jobs.search_family(spark, rows, family, ws, store_m, warm_start)
-    store_m.save(model)
-    record_version(spark, ws.ledger, model, cv, n)
+        model, cv = trees_jobs.search_family(spark, rows, family, prior)
     err = _errors(model, rows).first()
     return {"family": family, "recipe": model.recipe.name, "n_rows": n, "train_mae": err["mae"],
-            "train_rmse": err["rmse"]}, model
+            "train_rmse": err["rmse"]}, model, cv
+
+
+def train_model(spark: SparkSession, store: DataFrame, ws: Workspace, family: str | None = "LR",
+                start: int | None = 0, end: int | None = None, models_root: str | None = None):
+    """Fit one family on a store slice, store it under its family and latest, and version it.
+
+    Returns (summary row dict, model).
+    """
+    summary, model, cv = fit_slice(spark, store, ws, family, start, end)
+    ModelStore(spark, models_root or ws.models).save(model)
+    record_version(spark, ws.ledger, model, cv, summary["n_rows"])
+    return summary, model
 
 
 def train_job(spark, data_dir, family: str | None = "LR", start: int | None = 0, end: int | None = None):
