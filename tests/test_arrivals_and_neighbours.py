@@ -1,13 +1,16 @@
 """Late and re-sent trips on built rows, and neighbours against a full comparison."""
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from tripwright.operators import knn
 from tripwright.operators.linear import solve_lasso
+from tripwright.operators.registry import ModelStore, TripModel
 from tripwright.plans import landed
+from tripwright.plans import modeling as M
 from tripwright.schema import TRIP_COLUMNS
-
-import pytest
+from tripwright.workspace import new_workspace
 
 
 def _landing(spark, folder, rows):
@@ -65,3 +68,24 @@ def test_lasso_does_not_return_unfinished_weights():
     x[:, 1] = x[:, 0] + 0.01 * x[:, 1]
     with pytest.raises(ArithmeticError):
         solve_lasso(x.T @ x, x.T @ x[:, 2] + x.T @ x[:, 0], 50, 0.001, max_sweeps=1)
+
+
+def test_neighbour_model_predicts_the_same_after_loading(spark, sf_small):
+    rows = M.training_rows(spark, sf_small).orderBy("_row_id").limit(300).toPandas()
+    train = spark.createDataFrame(rows, M.training_rows(spark, sf_small).schema)
+    recipe = M.fit_recipe_all(train, "option1")
+    model = TripModel("KNN", recipe, examples=train, params={"k": 3, "weights": "uniform", "p": 2})
+    store = ModelStore(spark, new_workspace(spark, "neighbour-test").models)
+    store.save(model)
+    queries = M.holdout_rows(spark, sf_small).limit(40).toPandas()
+    asked = spark.createDataFrame(pd.concat([queries, queries[:5]]), M.holdout_rows(spark, sf_small).schema)
+    got = store.load("KNN").predict(asked).toPandas()
+    assert len(got) == len(queries) + 5
+
+    def encoded(frame):
+        numbers = [(frame[c] - recipe.scale[c][0]) / recipe.scale[c][1] for c in recipe.numeric]
+        return np.column_stack(numbers + [frame[c] == v for c in recipe.categorical for v in recipe.categories[c]]).astype(float)
+
+    distance = np.linalg.norm(encoded(got)[:, None] - encoded(rows)[None], axis=2)
+    nearest = np.argsort(distance, axis=1, kind="stable")[:, :3]
+    assert np.allclose(got.prediction, rows[M.LABEL].to_numpy()[nearest].mean(axis=1))
