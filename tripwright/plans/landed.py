@@ -16,8 +16,9 @@ from tripwright.operators import clean as C
 from tripwright.operators import distributions as D
 from tripwright.operators import features as FE
 from tripwright.operators import profile as P
-from tripwright.sources.tables import landed_trips, read_table
 from tripwright.schema import COORDINATES, TRIP_COLUMNS
+from tripwright.sources.tables import landed_trips, read_table
+from tripwright.workspace import new_workspace
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,10 @@ def impute(spark, data_dir, strategy: str = "median"):
 
 
 def validate_trips(spark, data_dir):
-    """Landed rows breaking a cleaning or parsing rule, with the rules they break."""
-    return C.validate_trips(_landing(spark, data_dir))
+    """Landed rows breaking a cleaning or parsing rule, with the rules they break, kept as a quarantine table."""
+    path = new_workspace(spark, "validation").rule_breaks
+    C.validate_trips(_landing(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------ cleaning
