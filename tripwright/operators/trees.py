@@ -28,10 +28,6 @@ MAX_DEPTH = 30
 LEAF_SHARE = 0.001
 # Node statistics aggregated per pass; larger values grow deep trees in fewer passes.
 NODE_MEMORY_MB = 2048
-# Recipes that grow identical trees: min-max and standard scaling are both
-# increasing affine maps of each input, which move split thresholds but never
-# change how rows are partitioned, and both keep every one-hot category.
-TREE_EQUIVALENT_RECIPES = {"option3": "option1"}
 
 
 def assemble(recipe: Recipe, df: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -43,7 +39,11 @@ def assemble(recipe: Recipe, df: DataFrame, keep: list[str] = ()) -> DataFrame:
 
 def fit_tree(train: DataFrame, recipe: Recipe, max_depth: int = 7, min_leaf: int = 1, label: str = "log_trip_duration",
              seed: int = 42, leaf_col: str = "") -> DecisionTreeRegressionModel:
-    data = assemble(recipe, train, [label])
+    return grow_tree(assemble(recipe, train, [label]), max_depth, min_leaf, label, seed, leaf_col)
+
+
+def grow_tree(data: DataFrame, max_depth: int, min_leaf: int, label: str, seed: int, leaf_col: str = "") -> DecisionTreeRegressionModel:
+    """A tree on rows already encoded by assemble()."""
     est = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=min(int(max_depth), MAX_DEPTH),
                                 minInstancesPerNode=int(min_leaf), seed=seed, leafCol=leaf_col,
                                 maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
@@ -53,7 +53,12 @@ def fit_tree(train: DataFrame, recipe: Recipe, max_depth: int = 7, min_leaf: int
 def fit_forest(train: DataFrame, recipe: Recipe, num_trees: int = 10, max_depth: int | None = None,
                label: str = "log_trip_duration", seed: int = 42,
                leaf_share: float = LEAF_SHARE) -> RandomForestRegressionModel:
-    data = assemble(recipe, train, [label])
+    return grow_forest(assemble(recipe, train, [label]), num_trees, max_depth, label, seed, leaf_share)
+
+
+def grow_forest(data: DataFrame, num_trees: int, max_depth: int | None, label: str, seed: int,
+                leaf_share: float = LEAF_SHARE) -> RandomForestRegressionModel:
+    """A forest on rows already encoded by assemble()."""
     depth = MAX_DEPTH if max_depth is None else min(int(max_depth), MAX_DEPTH)
     est = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(num_trees), maxDepth=depth,
                                 featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
