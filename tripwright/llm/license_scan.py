@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,11 +58,14 @@ def align(template: np.ndarray, text: np.ndarray, band: int) -> list[tuple[int,
 class TemplateIndex:
     """Fingerprints of the templates: for each hash, which templates have it and where."""
 
-    def __init__(self, templates: dict[str, str], k: int, window: int):
-        self.k, self.names, self.words = k, list(templates), []
+    def __init__(self, templates: dict[str, str | list[str]], k: int, window: int):
+        wordings = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self.k, self.names, self.words = k, [name for name, _ in wordings], []
+        #: For each template the stretches that must match word for word.
+        self.exact = [[self.find(pa.array([x]))[0].hash for x in re.findall("⟦(.*?)⟧", text, re.DOTALL)] for _, text in wordings]
         hashes, owner, at = [], [], []
-        for i, text in enumerate(templates.values()):
-            found = self.find(pa.array([text]))[0]
+        for i, (_, text) in enumerate(wordings):
+            found = self.find(pa.array([re.sub("[⟦⟧]", "", text)]))[0]
             self.words.append(found.hash)
             grams = shingles(found, k)[0]
             chosen = winnow(grams, window)
@@ -87,6 +91,11 @@ class TemplateIndex:
         return np.repeat(near, n), self.owner[entry], self.at[entry]
 
 
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of the phrase stand in a row somewhere."""
+    return any(np.array_equal(words[i: i + len(phrase)], phrase) for i in np.flatnonzero(words == phrase[0]))
+
+
 def _matches(words: np.ndarray, grams: np.ndarray, index: TemplateIndex, least: float) -> list[tuple[int, float, list[tuple[int, int]]]]:
     """(template, coverage, matched pairs) in one document, without those inside a longer match."""
     at, owner, inside = index.look_up(grams)
@@ -103,8 +112,11 @@ def _matches(words: np.ndarray, grams: np.ndarray, index: TemplateIndex, least:
             begin = max(0, start - band)
             ahead = max(0, band - start)
             text = np.concatenate([np.zeros(ahead, np.uint64), words[begin: start + len(template) + band + 1]])
+            # no alignment matches more words than occur at all
+            if len(text) - ahead < least * len(template) or np.isin(template, text).sum() < least * len(template):
+                continue
             pairs = [(i, j - ahead + begin) for i, j in align(template, text, band)]
-            if len(pairs) >= least * len(template):
+            if len(pairs) >= least * len(template) and all(_holds(words[pairs[0][1]: pairs[-1][1] + 1], x) for x in index.exact[t]):
                 found.append((int(t), len(pairs) / len(template), pairs))
     found.sort(key=lambda m: -len(m[2]))
     kept: list = []
@@ -115,7 +127,7 @@ def _matches(words: np.ndarray, grams: np.ndarray, index: TemplateIndex, least:
 
 
 def find_licenses(
-    docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8, k: int = 3, window: int = 3,
+    docs: DataFrame, templates: dict[str, str | list[str]] | None = None, least: float = 0.8, k: int = 3, window: int = 3,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Licence texts and notices in every whole text.
@@ -123,7 +135,8 @@ def find_licenses(
     Winnowed k-word fingerprints of the templates lie in an inverted index, which goes to every
     task with the code; a run of k + window - 1 words of a template can't escape it. Each place
     where a document has one is aligned with the template, word by word within a band, and
-    reported if `least` of the template's words match in order.
+    reported if `least` of the template's words match in order, and those between ⟦ and ⟧ in it
+    word for word. A licence may have several templates.
 
     Returns (id_col, license, coverage, start, end, spans), a row for each match: coverage is
     the matched share of the template, spans are the stretches of matched words, all in code

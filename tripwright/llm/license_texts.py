@@ -1,6 +1,9 @@
-"""Wording of common licence texts and notices, by SPDX name; white space and case don't matter."""
+"""Wording of common licence texts and notices, by SPDX name; white space and case don't matter.
 
-TEMPLATES = {
+What stands between ⟦ and ⟧ tells a licence from its relatives and must match word for word.
+"""
+
+TEMPLATES: dict[str, str | list[str]] = {
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation
@@ -22,13 +25,30 @@ TEMPLATES = {
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
         required by applicable law or agreed to in writing, software distributed under the License is distributed on an
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    "GPL-3.0-or-later": """
-        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0",
-    "MIT notice": "Released under the MIT License",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "Apache-2.0 notice": "Licensed under the ⟦Apache License, Version 2.0⟧",
+    "MIT notice": "Released under the ⟦MIT License⟧",
 }
+
+_GNU = [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1"),
+        ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]
+for _short, _kind, _version in _GNU:
+    _name, _spdx = f"GNU {_kind} Public License", f"{_short}-{_version if '.' in _version else _version + '.0'}"
+    _may = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    _later = f"{_may} ⟦{_name}⟧ as published by the Free Software Foundation, either ⟦version {_version} of the License⟧, or (at your option) ⟦any later version⟧."
+    _rest = f"""
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {_name} for more details. You
+        should have received a copy of the {_name} along with this program. If not, see https://www.gnu.org/licenses/."""
+    _only = [f"{_may} ⟦{_name} version {_version}⟧ as published by the Free Software Foundation.",
+             f"{_may} ⟦{_name}⟧ as published by the ⟦Free Software Foundation, version {_version}⟧."]
+    TEMPLATES |= {
+        f"{_spdx}-or-later": [_later, _later + _rest],
+        f"{_spdx}-only": [*_only, *(x + _rest for x in _only)],
+        f"{_spdx} notice": f"This work is licensed under the ⟦{_name}, version {_version}⟧",
+    }
+
+for _code, _terms in {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives",
+                      "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+    TEMPLATES[f"CC-{_code}-4.0 notice"] = [
+        f"Licensed under ⟦CC {_code} 4.0⟧",
+        f"This work is licensed under a ⟦Creative Commons Attribution{_terms} 4.0⟧ International License"]
