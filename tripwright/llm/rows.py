@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright.llm.staging import staged
+
 
 def row_identity(df: DataFrame, columns: list[str], key: str, copy: str) -> DataFrame:
     """df with two columns that tell all its rows apart and are the same on every read.
@@ -28,3 +30,19 @@ def running_total(df: DataFrame, group: str, chunk: str, order: list[str], value
     within = Window.partitionBy(group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum(value).over(within), F.lit(0))
     return df.withColumn("_inside", inside).join(sums, [group, chunk]).withColumn(out, F.col("_inside") + F.col("_before")).drop("_inside", "_before")
+
+
+def numbered(df: DataFrame, group: str, order: list[str], place: str, size: str) -> DataFrame:
+    """df with each row's place in its group, from 0 in the order of columns `order`, and the group's size.
+
+    Rows are cut into ranges of near equal size, whatever their keys, and written so; then only
+    rows of one range are ordered together. Rows that tie in all of `order` are
+    numbered in any order. group must not be null.
+    """
+    cut = staged(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (cut.groupBy(group, "_range").agg(F.count("*").alias("_n"))
+             .select(group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy(group)).alias(size)))
+    inside = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)) - 1
+    return (cut.withColumn("_inside", inside).join(sizes, [group, "_range"])
+            .withColumn(place, F.col("_inside") + F.col("_before")).drop("_range", "_inside", "_before"))
