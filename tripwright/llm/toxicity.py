@@ -93,18 +93,18 @@ def fit(known: np.ndarray, x: np.ndarray, y: np.ndarray, share: float, rank: int
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    max_rows: int = 8000, max_terms: int = 1024, least: float = 3.0) -> ToxicityModel:
-    """Fit the classifier on labelled documents.
+    """Fit the classifier on at most `max_rows` labelled documents, picked by the hash of their id.
 
-    Terms are counted over all labelled documents. The model knows those whose share of
-    label 1 is at least `least` standard errors from that of all, the `max_terms` most
-    telling ones. Its weights are fitted on at most `max_rows` documents, picked by the
-    hash of their id. The result doesn't depend on how the tables are partitioned.
+    The model knows the terms whose share of label 1 is at least `least` standard errors from
+    that of all these documents, the `max_terms` most telling ones. The result doesn't depend
+    on how the tables are partitioned.
 
     Rows without id or label aren't used; of an id's labels the largest counts. With no
     label at all, or only one kind, all texts have the same score.
     """
     label = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-             .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("_label")))
+             .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("_label"))
+             .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +114,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([piece["_key"], piece["_label"], pa.ListArray.from_arrays(first, pa.array(term, pa.int32()))],
                                                  ["_key", "_label", "_terms"])
 
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(label, "_id")
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(label), "_id")
             .select(F.xxhash64("_id").alias("_key"), "_label", "_text"))
     rows = staged(rows.mapInArrow(extract, "_key long, _label int, _terms array<int>"), "labelled-terms")
     n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("_label"), F.lit(0))).first()
