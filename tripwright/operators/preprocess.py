@@ -20,6 +20,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +124,17 @@ class Recipe:
             cols += [self.indicator(c, v) for v in self.kept_categories(c)]
         return cols
 
+    def matrix(self, rows: pd.DataFrame) -> np.ndarray:
+        """feature_columns() of rows that a task holds: one row each, one column per feature."""
+        out = []
+        for c in self.numeric:
+            x, (m, sd) = rows[c].to_numpy(float, na_value=np.nan), self.scale[c]
+            out.append((np.where(np.isnan(x), self.fills[c], x) - m) / sd)
+        for c in self.categorical:
+            x = rows[c].to_numpy(float, na_value=np.nan)
+            out += [(x == v).astype(float) for v in self.kept_categories(c)]
+        return np.stack(out, axis=1)
+
     def features(self) -> Column:
         """All encoded inputs as one array<double> column."""
         return F.array(*self.feature_columns())

@@ -2,7 +2,7 @@
 
 A fitted model is saved under ``<root>/<family>/<model_id>``: a one-row JSON
 description (family, recipe statistics, linear coefficients) and, beside it,
-the MLlib model of trees and the training rows of nearest neighbours. Names resolve through an append-only alias
+the node tables of trees and the training rows of nearest neighbours. Names resolve through an append-only alias
 table (``family`` and ``latest``); the newest row per alias wins, so saving
 never rewrites earlier versions. All writes go through Spark, so the root can
 be any shared file system.
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tripwright.operators.linear import LinearFit
 from tripwright.operators.preprocess import Recipe
+from tripwright.operators.trees import Tree, predict_trees, trees_of, trees_table
 from tripwright.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 from tripwright.workspace import path_exists
 
@@ -37,7 +38,7 @@ class TripModel:
     family: str
     recipe: Recipe
     linear: LinearFit | None = None
-    ml_model: object | None = None
+    trees: list[Tree] | None = None
     examples: DataFrame | None = None  # the training rows, which nearest neighbours predict from
     params: dict = field(default_factory=dict)
     model_id: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -45,9 +46,8 @@ class TripModel:
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         if self.linear is not None:
             return df.withColumn(out, self.linear.predict(self.recipe.feature_columns()))
-        if self.ml_model is not None:
-            from tripwright.operators.trees import predict_ml
-            return predict_ml(self.ml_model, self.recipe, df, out)
+        if self.trees is not None:
+            return predict_trees(self.trees, self.recipe, df, out)
         if self.examples is not None:
             from tripwright.operators.knn import predict_nearest
             return predict_nearest(self.examples, self.recipe, df, out, **self.params)
@@ -58,7 +58,6 @@ class TripModel:
         if self.linear is not None:
             d["intercept"] = self.linear.intercept
             d["weights"] = [float(w) for w in self.linear.weights]
-        d["ml_class"] = type(self.ml_model).__name__ if self.ml_model is not None else None
         return json.dumps(d, sort_keys=True)
 
 
@@ -82,8 +81,8 @@ class ModelStore:
         path = f"{self.root}/{model.family}/{model.model_id}"
         self.spark.createDataFrame([(model.describe(),)], "spec string").coalesce(1).write.mode("overwrite").text(
             f"{path}/spec")
-        if model.ml_model is not None:
-            model.ml_model.write().overwrite().save(f"{path}/ml")
+        if model.trees is not None:
+            trees_table(self.spark, model.trees).write.mode("overwrite").parquet(f"{path}/trees")
         if model.examples is not None:
             model.examples.select(*EXAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{path}/examples")
         now = dt.datetime.now()
@@ -111,12 +110,9 @@ class ModelStore:
         linear = None
         if "intercept" in spec:
             linear = LinearFit(spec["intercept"], np.array(spec["weights"]))
-        ml = None
-        if spec.get("ml_class"):
-            from tripwright.operators.trees import load_ml
-            ml = load_ml(spec["ml_class"], f"{path}/ml")
+        trees = trees_of(self.spark.read.parquet(f"{path}/trees")) if path_exists(self.spark, f"{path}/trees") else None
         rows = self.spark.read.parquet(f"{path}/examples") if path_exists(self.spark, f"{path}/examples") else None
-        return TripModel(spec["family"], recipe, linear, ml, rows, spec.get("params", {}), spec["model_id"])
+        return TripModel(spec["family"], recipe, linear, trees, rows, spec.get("params", {}), spec["model_id"])
 
 
 LEDGER_SCHEMA = T.StructType([
