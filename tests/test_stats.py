@@ -22,19 +22,19 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("max_walk", [0, 10**9])
-def test_exact_quantiles_match_numpy(spark, max_walk):
+@pytest.mark.parametrize("accuracy", [30, 300, 20000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rows = _rows()
     df = spark.createDataFrame(rows, "g int, v double")
     names = [f"q{i}" for i in range(len(PROBS))]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", PROBS, ["g"], names, max_walk=max_walk).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", PROBS, ["g"], names, accuracy=accuracy).collect()}
     for g in {r[0] for r in rows}:
         vals = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
         want = np.quantile(vals, PROBS)
         assert got[g]["n"] == len(vals)
         for i, name in enumerate(names):
             assert abs(got[g][name] - want[i]) <= 1e-9 * max(1.0, abs(want[i])), (g, PROBS[i])
-    whole = exact_quantiles(df, "v", PROBS, [], names, max_walk=max_walk).first()
+    whole = exact_quantiles(df, "v", PROBS, [], names, accuracy=accuracy).first()
     vals = np.array([v for _, v in rows if v is not None and not math.isnan(v)])
     assert np.allclose([whole[n] for n in names], np.quantile(vals, PROBS), rtol=1e-12, atol=1e-12)
 

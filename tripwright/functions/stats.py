@@ -1,16 +1,15 @@
 """Exact and approximate order statistics, and dense row numbering.
 
-Exact quantiles first collapse the input to (value, count) pairs with a
-map-side combined aggregate, then walk the sorted pairs with a running sum.
-Integer columns such as durations or passenger counts collapse to a few
-thousand pairs, so the walk is cheap. A continuous column keeps about one pair
-per row and each group's pairs are walked in one window task (which spills to
-disk rather than failing); for such inputs the ``approx_*`` functions, backed
-by ``percentile_approx``, are the scalable choice.
+Exact quantiles take two passes. Sketches bracket each wanted rank between two values; then
+every value outside the brackets gives way to the bound below it, so that a map-side
+combined count leaves few values to sort, whatever the size of the input. The ``approx_*``
+functions return what the sketches say, in one pass.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,146 +26,75 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    weight_col: str | None = None,
-    accuracy: int = 50000,
-    max_walk: int = 1000000,
+    accuracy: int = 20000,
 ) -> DataFrame:
     """Linear-interpolation quantiles of ``value_col`` per group, exact.
 
     q(p) interpolates the sorted present values at position p * (n - 1),
     counting from 0 (numpy's and DuckDB's ``quantile_cont`` rule). Nulls and
-    NaN are not values; ``weight_col`` gives each row an integer multiplicity.
-
-    Distributed selection: a ``percentile_approx`` sketch (rank error at most
-    n / accuracy) brackets each target rank between two values; one more pass
-    counts, per group, the values below each bracket and collapses the values
-    inside it to (value, count) pairs. Only those few pairs are sorted, so no
-    task holds more than about 6 n / accuracy values of a group. If a bracket
-    ever misses its rank, that group falls back to a full walk. Groups with at
-    most ``max_walk`` distinct values (estimated in the same sketch pass) are
-    walked directly, which is cheaper and equally bounded.
+    NaN are not values. Returns one row per group with ``n`` and one column per
+    probability (named by ``names`` or ``quantile_name``).
+
+    A sketch ranks values to within n / accuracy; in groups of up to ``accuracy`` values, where this is less than
+    one rank, the bracket is the whole group. Groups have to be few, such as columns
+    or codes: their brackets are broadcast.
     """
-    if weight_col:
-        return _walk_quantiles(df, value_col, probs, group_cols, names, weight_col)
-    names = list(names) if names else [quantile_name(p) for p in probs]
     g = list(group_cols)
-    v = F.col(value_col).cast("double")
-    base = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    eps = 3.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - eps), min(1.0, p + eps)]
-    # A cheap first pass decides: a group's row count bounds its distinct values.
-    sizes = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_v").alias("_d"))
-    widest = sizes.agg(F.max(F.least("_n", "_d"))).first()[0]
-    if widest is None or widest <= max_walk:
-        return _walk_quantiles(df, value_col, probs, g, names)
-    sketch = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    base = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    sketch = base.groupBy(*g).agg(F.percentile_approx("_v", bracket_ranks(probs, accuracy), accuracy).alias("_e"), F.count("*").alias("_n"))
     keyed = _join_null_safe(base, sketch, g)
-    below = [F.count(F.when(F.col("_v") < F.col("_e")[2 * i], F.lit(1))).alias(f"_b{i}") for i in range(len(probs))]
-    counts = keyed.groupBy(*g).agg(F.max("_n").alias("n"), *below)
-    inside = F.array(*[F.when((F.col("_v") >= F.col("_e")[2 * i]) & (F.col("_v") <= F.col("_e")[2 * i + 1]), F.lit(i))
-                       for i in range(len(probs))])
-    cand = (keyed.select(*g, "_v", F.explode(F.filter(inside, lambda x: x.isNotNull())).alias("_i"))
-            .groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*g, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_cum", F.sum("_c").over(w))
-    j = _join_null_safe(cand, counts, g)
-    aggs = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        k = F.floor(pos) - F.col(f"_b{i}")
-        mine = F.col("_i") == i
-        aggs += [
-            F.min(F.when(mine & (F.col("_cum") > k), F.col("_v"))).alias(f"_lo{i}"),
-            F.min(F.when(mine & (F.col("_cum") > k + 1), F.col("_v"))).alias(f"_hi{i}"),
-            F.max(F.when(mine, F.col("_cum"))).alias(f"_m{i}"),
-            F.max(pos - F.floor(pos)).alias(f"_t{i}"),
-            F.max(F.col(f"_b{i}")).alias(f"_bb{i}"),
-            F.max(F.floor(pos)).alias(f"_k{i}"),
-        ]
-    picked = j.groupBy(*g).agg(F.max("n").alias("n"), *aggs)
-    sel = [F.col(c) for c in g] + [F.col("n")]
-    ok = None
-    for i, name in enumerate(names):
-        lo = F.col(f"_lo{i}")
-        last = F.col("n") - 1
-        need_hi = F.col(f"_k{i}") + 1 <= last
-        hi = F.when(need_hi, F.col(f"_hi{i}")).otherwise(lo)
-        sel.append((lo + F.col(f"_t{i}") * (hi - lo)).alias(name))
-        b, k, m = F.col(f"_bb{i}"), F.col(f"_k{i}"), F.coalesce(F.col(f"_m{i}"), F.lit(0))
-        covers_k = (b <= k) & (k <= b + m - 1)
-        covers_next = (k + 1 > last) | (k + 1 <= b + m - 1)
-        good = F.coalesce(covers_k & covers_next & lo.isNotNull() & hi.isNotNull(), F.lit(False))
-        ok = good if ok is None else (ok & good)
-    result = picked.select(*sel, ok.alias("_ok"))
-    missed = result.where(~F.col("_ok"))
-    if missed.limit(1).count() == 0:
-        return result.drop("_ok")
-    redo = _walk_quantiles(_join_null_safe(df, missed.select(*g), g) if g else df, value_col, probs, g, names)
-    return result.where(F.col("_ok")).drop("_ok").unionByName(redo)
+    counts = keyed.select(*g, *outside_merged(F.col("_v"), [F.col("_e")[i] for i in range(2 * len(probs))], F.col("_n") <= accuracy))
+    return ranked_quantiles(counts.withColumn("_c", F.lit(1)), probs, g, names)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on keys where null equals null (a cross join with a one-row side when no keys)."""
-    if not keys:
-        return left.crossJoin(F.broadcast(right))
-    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
-        cond = c if cond is None else (cond & c)
-    return left.join(r, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
+def bracket_ranks(probs: Sequence[float], accuracy: int) -> list[float]:
+    """For each probability two around it, so far apart that sketched quantiles enclose the exact one."""
+    margin = 3.0 / accuracy
+    return [edge for p in probs for edge in (max(0.0, p - margin), min(1.0, p + margin))]
 
 
-def _walk_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    names: Sequence[str] | None = None,
-    weight_col: str | None = None,
-) -> DataFrame:
-    """Exact quantiles by walking every distinct value of a group in one window task.
+def outside_merged(value: Column, edges: Sequence[Column], whole: Column) -> tuple[Column, Column]:
+    """``_v`` and ``_out``: values inside a bracket as they are; others as the bound below them, marked as outside.
 
-    q(p) interpolates the sorted present values at position p * (n - 1),
-    counting from 0 (numpy's and DuckDB's ``quantile_cont`` rule). Nulls and
-    NaN are not values; ``weight_col`` gives each row an integer multiplicity
-    (for merging value counts). Returns one row per group with ``n`` and one column
-    per probability (named by ``names`` or ``quantile_name``).
+    edges: lower and upper bounds in turn; whole: whether every value counts as inside. The order
+    of values, and so the rank of those inside, stays.
+    """
+    inside = functools.reduce(operator.or_, [whole] + [(value >= low) & (value <= high) for low, high in zip(edges[::2], edges[1::2])])
+    below = F.greatest(F.lit(float("-inf")), *[F.when(edge <= value, edge) for edge in edges])
+    return F.when(inside, value).otherwise(below).alias("_v"), (~inside).alias("_out")
+
+
+def ranked_quantiles(values: DataFrame, probs: Sequence[float], group_cols: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
+    """Quantiles per group of values as outside_merged() gives them, each of which counts ``_c`` times.
+
+    A quantile that isn't inside a bracket is an error, never a wrong value.
     """
     names = list(names) if names else [quantile_name(p) for p in probs]
-    v = F.col(value_col).cast("double")
-    w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
-    counts = (
-        df.select(*group_cols, v.alias("_v"), w.alias("_w"))
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy(*group_cols, "_v")
-        .agg(F.sum("_w").alias("_c"))
-        .where(F.col("_c") > 0)
-    )
-    if group_cols:
-        w_all = Window.partitionBy(*group_cols)
-        w_run = w_all.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        w_all = Window.partitionBy()
-        w_run = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_all))
-    aggs = [F.max("_n").alias("n")]
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        k = F.floor(pos)
-        aggs += [
-            F.min(F.when(F.col("_cum") > k, F.col("_v"))).alias(f"_lo{i}"),
-            F.min(F.when(F.col("_cum") > k + 1, F.col("_v"))).alias(f"_hi{i}"),
-            F.max(pos - k).alias(f"_t{i}"),
-        ]
-    out = ranked.groupBy(*group_cols).agg(*aggs)
-    sel = [F.col(c) for c in group_cols] + [F.col("n")]
-    for i, name in enumerate(names):
-        lo, hi, t = F.col(f"_lo{i}"), F.coalesce(F.col(f"_hi{i}"), F.col(f"_lo{i}")), F.col(f"_t{i}")
-        sel.append((lo + t * (hi - lo)).alias(name))
-    return out.select(*sel)
+    g = list(group_cols)
+    counts = values.groupBy(*g, "_v", "_out").agg(F.sum("_c").alias("_c"))
+    group = Window.partitionBy(*g)
+    ranked = counts.withColumn("_n", F.sum("_c").over(group)).withColumn(
+        "_cum", F.sum("_c").over(group.orderBy("_v", "_out").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    at = F.struct("_v", "_out")
+    aggs, out = [F.max("_n").alias("n")], []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        place = F.lit(float(p)) * (F.col("_n") - 1)
+        aggs += [F.min(F.when(F.col("_cum") > F.floor(place), at)).alias(f"_lo{i}"),
+                 F.min(F.when(F.col("_cum") > F.ceil(place), at)).alias(f"_hi{i}"),
+                 F.max(place - F.floor(place)).alias(f"_t{i}")]
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(F.when(low["_out"] | high["_out"], F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+                   .otherwise(low["_v"] + F.col(f"_t{i}") * (high["_v"] - low["_v"])).alias(name))
+    return ranked.groupBy(*g).agg(*aggs).select(*g, "n", *out)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join with a few rows on keys where null equals null; without keys, with the one row there is."""
+    renamed = F.broadcast(right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys]))
+    if not keys:
+        return left.crossJoin(renamed)
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])
+    return left.join(renamed, same).drop(*[f"_rk_{k}" for k in keys])
 
 
 def exact_quantile_values(df: DataFrame, value_col: str, probs: Sequence[float]) -> tuple[int, list[float | None]]:

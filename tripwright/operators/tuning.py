@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.functions.stats import exact_quantiles
+from tripwright.functions.stats import bracket_ranks, outside_merged, ranked_quantiles
 from tripwright.operators import linear as L
 from tripwright.operators.preprocess import RECIPE_STEPS, RECIPES, Recipe
 from tripwright.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
@@ -71,6 +71,26 @@ class ContextRecipes:
         return M, t
 
 
+def _quartiles(rows: DataFrame, contexts: list[int], fold_col: str, accuracy: int = 10000) -> dict[tuple[int, str], dict[str, float]]:
+    """Exact quartiles of each numeric input over the training rows of each context.
+
+    One pass brackets them for all contexts. The next counts, per fold, the values inside any bracket of
+    their column, and only these few counts are merged into contexts.
+    """
+    probs, names = [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
+    edges = rows.agg(*[F.percentile_approx(F.when(F.col(fold_col) != ctx, F.col(c)), bracket_ranks(probs, accuracy), accuracy).alias(f"{ctx}_{c}")
+                       for ctx in contexts for c in MODEL_NUMERIC], F.count("*").alias("n")).first()
+    whole = F.lit(edges["n"] <= 2 * accuracy)  # a context has at least half of the rows
+    values = []
+    for c in MODEL_NUMERIC:
+        bounds = [F.lit(edge) for ctx in contexts for edge in edges[f"{ctx}_{c}"] or []] or [F.lit(0.0)] * 2
+        values.append(F.struct(F.lit(c).alias("column_name"), *outside_merged(F.col(c).cast("double"), bounds, whole)))
+    counts = (rows.select(fold_col, F.inline(F.array(*values))).where(F.col("_v").isNotNull())
+              .groupBy(fold_col, "column_name", "_v", "_out").agg(F.count("*").alias("_c")))
+    merged = counts.withColumn("context", F.explode(_contexts_of(F.col(fold_col), contexts[1:])))
+    return {(r["context"], r["column_name"]): r for r in ranked_quantiles(merged, probs, ["context", "column_name"], names).collect()}
+
+
 def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold",
                         names: Sequence[str] = RECIPES) -> ContextRecipes:
     """Fit the recipes ``names`` on every training context of complete rows.
@@ -99,14 +119,10 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
                              for ctx in contexts for c in MODEL_NUMERIC]).first()
         quart = {(ctx, c): {"q25": None, "q50": medians[f"{ctx}_{c}"], "q75": None}
                  for ctx in contexts for c in MODEL_NUMERIC}
+    elif robust:
+        quart = _quartiles(base, contexts, fold_col)
     per_fold = {r[fold_col]: r for r in base.groupBy(fold_col).agg(*aggs).collect()}
     fold_keys = sorted(per_fold)
-    if robust:
-        parts = ", ".join(f"'{c}', cast(`{c}` as double)" for c in MODEL_NUMERIC)
-        long = base.selectExpr(fold_col, f"stack({len(MODEL_NUMERIC)}, {parts}) as (column_name, value)")
-        long = long.withColumn("context", F.explode(_contexts_of(F.col(fold_col), list(folds))))
-        qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["context", "column_name"], ["q25", "q50", "q75"])
-        quart = {(r["context"], r["column_name"]): r for r in qs.collect()}
     out: dict[int, dict[str, Recipe]] = {}
     for ctx in contexts:
         members = [k for k in fold_keys if k != ctx] if ctx != ALL else fold_keys
