@@ -6,6 +6,7 @@ byte. All tokens of one side of a group are linked with all of the other.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -24,25 +25,31 @@ from tripwright.llm.text import pieces
 _CUT = re.compile(r"(?<=\S) (?=[^\W\d_])")
 
 
+#: How a byte-level BPE cuts a text before it merges bytes within each part.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteTokens:
-    """A byte-level BPE vocabulary, from the text of its JSON file."""
+    """A byte-level BPE vocabulary, from the text of its JSON file. Special tokens are ordinary text."""
 
     def __init__(self, file: bytes) -> None:
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._tokenizer = Tokenizer.from_str(file.decode())
-        self._tokenizer.encode_special_tokens = True
+        described = json.loads(file)
+        special = {token["id"] for token in described["added_tokens"]}
         # printable characters stand for their own byte, the characters from 256 on for the other bytes in order
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
-        vocabulary = self._tokenizer.get_vocab()
-        self.bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if i not in special}
+        self.bytes = [b""] * (max(ranks.values(), default=0) + 1)
+        for token, i in ranks.items():
+            self.bytes[i] = token
+        # ids are in the order of merges, so they serve as ranks
+        self._encoding = Encoding("byte-level", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         """Tokens of a text that begins with a space."""
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._encoding.encode_ordinary(text)
 
 
 class PieceTokens:
@@ -76,8 +83,7 @@ def parts(text: str, size: int = 1 << 18) -> Iterator[str]:
 
 def groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side are in each group, from the byte offsets where tokens end."""
-    a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
-    b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    a_at, b_at = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
     shared = sorted(a_at.keys() & b_at.keys())
     return tuple(np.diff(np.fromiter(map(at.__getitem__, shared), np.int64, len(shared)), prepend=0) for at in (a_at, b_at))
 
