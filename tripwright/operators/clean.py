@@ -10,9 +10,11 @@ literal comparisons that Parquet can push down.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.config import DEFAULTS, TripSettings
@@ -42,11 +44,16 @@ def quantile_bounds(df: DataFrame, column: str, probs: tuple[float, float]) -> B
     return Bounds(lo, hi, n)
 
 
+def between(column: Column, bounds: Bounds) -> Column:
+    """lo <= column <= hi, bounds inclusive; false if unbounded."""
+    if bounds.lo is None or bounds.hi is None:
+        return F.lit(False)
+    return column.between(F.lit(bounds.lo), F.lit(bounds.hi))
+
+
 def keep_between(df: DataFrame, column: str, bounds: Bounds) -> DataFrame:
     """Rows with lo <= column <= hi, bounds inclusive; no rows if unbounded."""
-    if bounds.lo is None or bounds.hi is None:
-        return df.where(F.lit(False))
-    return df.where(F.col(column).between(F.lit(bounds.lo), F.lit(bounds.hi)))
+    return df.where(between(F.col(column), bounds))
 
 
 def trim_duration(df: DataFrame, s: TripSettings = DEFAULTS, bounds: Bounds | None = None) -> DataFrame:
@@ -76,14 +83,14 @@ def clean_trips(df: DataFrame, s: TripSettings = DEFAULTS, duration_bounds: Boun
     return bound_duration(limit_passengers(trimmed, s), s)
 
 
-def clean_stages(df: DataFrame, s: TripSettings = DEFAULTS) -> list[tuple[str, DataFrame]]:
-    """Each cleaning step's output, in order, for reporting."""
-    complete = drop_incomplete(df)
-    trimmed = trim_duration(complete, s)
-    limited = limit_passengers(trimmed, s)
-    bounded = bound_duration(limited, s)
-    return [("drop_incomplete", complete), ("trim_duration", trimmed),
-            ("limit_passengers", limited), ("bound_duration", bounded)]
+def clean_tests(s: TripSettings, duration_bounds: Bounds) -> dict[str, Column]:
+    """What each cleaning step asks of a row, in order, for reporting."""
+    return {
+        "drop_incomplete": ~functools.reduce(operator.or_, map(is_missing, TRIP_COLUMNS)),
+        "trim_duration": between(F.col("trip_duration"), duration_bounds),
+        "limit_passengers": F.col("passenger_count") <= s.max_passengers,
+        "bound_duration": F.col("trip_duration").between(s.min_duration_sec, s.max_duration_sec),
+    }
 
 
 # Rule codes of validate_trips, in the order they are checked.

@@ -28,12 +28,12 @@ def _stack(wide: DataFrame, columns: list[str], fields: list[str], types: dict[s
     return out.select("column_name", *[F.col(f).cast(types[f]).alias(f) for f in fields])
 
 
-def column_counts(df: DataFrame, columns: list[str] = TRIP_COLUMNS) -> DataFrame:
-    """n, present, missing and distinct present values per column, in one pass."""
+def column_counts(df: DataFrame, columns: list[str] = TRIP_COLUMNS, distinct: bool = True) -> DataFrame:
+    """n, present and distinct present values per column, in one pass; without `distinct`, the last are null."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in columns:
         aggs.append(F.count(F.when(present(c), F.lit(1))).alias(f"non_null__{c}"))
-        aggs.append(F.count_distinct(nan_to_null(c)).alias(f"n_unique__{c}"))
+        aggs.append((F.count_distinct(nan_to_null(c)) if distinct else F.lit(None)).alias(f"n_unique__{c}"))
     wide = df.agg(*aggs)
     for c in columns:
         wide = wide.withColumn(f"n__{c}", F.col("n"))
@@ -42,7 +42,7 @@ def column_counts(df: DataFrame, columns: list[str] = TRIP_COLUMNS) -> DataFrame
 
 
 def completeness(df: DataFrame, columns: list[str] = TRIP_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
-    c = counts if counts is not None else column_counts(df, columns)
+    c = counts if counts is not None else column_counts(df, columns, distinct=False)
     return c.select(
         "column_name", "non_null", (F.col("n") - F.col("non_null")).alias("nulls"),
         round4(safe_ratio(F.col("non_null"), F.col("n"))).alias("value"),

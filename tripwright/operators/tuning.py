@@ -236,10 +236,13 @@ def score_folds(rows: DataFrame, cr: ContextRecipes, fits: dict, n_settings: int
     return sums
 
 
-def search(rows: DataFrame, settings: list[Setting], k: int = 5, label: str = "log_trip_duration"):
-    """Cross-validate every setting; returns (per-setting summary, fold scores, fits, context recipes)."""
+def search(rows: DataFrame, settings: list[Setting], k: int = 5, label: str = "log_trip_duration", recipes: ContextRecipes | None = None):
+    """Cross-validate every setting; returns (per-setting summary, fold scores, fits, context recipes).
+
+    recipes: as fit_context_recipes() gives them for these rows and folds, where they are known.
+    """
     folds = list(range(k))
-    cr = fit_context_recipes(rows, folds, names=sorted({s.recipe for s in settings}))
+    cr = recipes or fit_context_recipes(rows, folds, names=sorted({s.recipe for s in settings}))
     moments = L.moments_by(rows, cr.z_columns(), F.col(label).cast("double"), "fold")
     fits = fit_settings(cr, moments, settings, [ALL] + folds)
     scores = score_folds(rows, cr, fits, len(settings), label)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import uuid
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,14 @@ from tripwright.operators.folds import assign_folds as _assign_folds
 from tripwright.operators.preprocess import RECIPES, Recipe, one_hot_indicators
 from tripwright.operators.registry import FAMILIES, ModelStore, TripModel, record_version
 from tripwright.plans.ingest import shared_store, store_rows
-from tripwright.plans.quality import append_quality_history
+from tripwright.plans.quality import append_quality_history, quality_report
 from tripwright.schema import COORDINATES, TRIP_COLUMNS
 from tripwright.sources.tables import holdout_trips
 from tripwright.workspace import Workspace, path_exists
 
 LABEL = "log_trip_duration"
 _CACHE: dict[tuple, str] = {}
+_BOUNDS: dict[tuple, C.Bounds] = {}
 
 
 def _materialized(spark: SparkSession, key: tuple, path: str, build) -> DataFrame:
@@ -44,16 +46,27 @@ def _materialized(spark: SparkSession, key: tuple, path: str, build) -> DataFram
     return spark.read.parquet(_CACHE[full])
 
 
+def _distance_bounds(features: DataFrame, key: tuple) -> C.Bounds:
+    full = (features.sparkSession.sparkContext.applicationId,) + key
+    if full not in _BOUNDS:
+        _BOUNDS[full] = FE.distance_bounds(features)
+    return _BOUNDS[full]
+
+
 def training_frame(store: DataFrame, s: TripSettings = DEFAULTS) -> DataFrame:
     """Store rows -> clean -> engineered, keeping _row_id."""
     return FE.engineer_features(C.clean_trips(store, s), s, keep=["_row_id"])
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """S: the whole store, cleaned and engineered (a table of this application)."""
+    """S: the whole store, cleaned and engineered (a table of this application).
+
+    Features are written before the distance trim, so that finding its bounds doesn't derive them again.
+    """
     ws = shared_store(spark, data_dir)
-    return _materialized(spark, ("S", data_dir), ws.path("training_rows"),
-                         lambda: training_frame(store_rows(spark, data_dir)))
+    features = _materialized(spark, ("S", data_dir), ws.path("training_features"),
+                             lambda: FE.derive_features(C.clean_trips(store_rows(spark, data_dir)), keep=["_row_id"]))
+    return C.keep_between(features, "log_haversine", _distance_bounds(features, ("S", data_dir)))
 
 
 def holdout_frame(raw: DataFrame, duration_bounds=None, distance_bounds=None, s: TripSettings = DEFAULTS) -> DataFrame:
@@ -330,52 +343,77 @@ def store_slice(store: DataFrame, start: int | None, end: int | None) -> DataFra
     return store.where(cond)
 
 
-def choose_family(part: DataFrame) -> str:
-    """The family that the profile of these store rows suggests."""
-    return recommend_from_profile(part.select(*TRIP_COLUMNS)).first()["chosen"]
+class TrainingSlice:
+    """A slice of the trip store as models train on it, prepared once for all that do.
 
+    An empty slice is an error.
+    """
 
-def fit_slice(spark: SparkSession, store: DataFrame, ws: Workspace, family: str | None = "LR", start: int | None = 0,
-              end: int | None = None, prior: TripModel | None = None):
+    def __init__(self, store: DataFrame, ws: Workspace, start: int | None = 0, end: int | None = None) -> None:
+        self._path = ws.path(f"train_slice/{uuid.uuid4().hex}")
+        self._spark = store.sparkSession
+        self.trips = store_slice(store, start, end).select("_row_id", *TRIP_COLUMNS)
+        if self.trips.limit(1).count() == 0:
+            raise ValueError("empty store slice")
+        features = self._written(FE.derive_features(C.clean_trips(self.trips), keep=["_row_id"]), "features")
+        self.n_clean = features.count()
+        self.rows = C.keep_between(features, "log_haversine", FE.distance_bounds(features))
+        self.n_rows = self.rows.count()
+
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self._path}/{name}")
+        return self._spark.read.parquet(f"{self._path}/{name}")
+
+    @cached_property
+    def folded(self) -> DataFrame:
+        """The rows in five folds."""
+        return self._written(_assign_folds(self.rows, 5), "folds")
+
+    @cached_property
+    def recipes(self) -> TU.ContextRecipes:
+        """All recipes as fitted on all rows, and on those outside each fold."""
+        return TU.fit_context_recipes(self.folded, list(range(5)))
+
+    @cached_property
+    def suggested_family(self) -> str:
+        """The family that the profile of these store rows suggests."""
+        return recommend_from_profile(self.trips.select(*TRIP_COLUMNS)).first()["chosen"]
+
+    @cached_property
+    def report(self) -> DataFrame:
+        """The quality report of these rows."""
+        return self._written(quality_report(self.trips, self.n_clean), "quality")
+
+    def append_report(self, history_path: str) -> None:
+        """Add the report to a history, as that of a run of its own. Appends to one history must not overlap."""
+        run = self.report.withColumn("run_id", F.lit(uuid.uuid4().hex)).withColumn("reported_at", F.current_timestamp())
+        run.write.mode("append").parquet(history_path)
+
+
+def fit_slice(spark: SparkSession, part: TrainingSlice, family: str | None = "LR", prior: TripModel | None = None):
     """Fit one family on a store slice: (summary row dict, model, cross-validated MAE).
 
-    A ``prior`` forest is regrown with more trees. Nothing is stored but the quality report,
-    so several fits may run at once. An empty slice is an error.
+    A ``prior`` forest is regrown with more trees. Nothing is stored, so several fits may run at once.
     """
-    part = store_slice(store, start, end)
-    if part.limit(1).count() == 0:
-        raise ValueError("empty store slice")
-    if family is None:
-        family = choose_family(part)
+    family = part.suggested_family if family is None else family
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
-    raw = part.select("_row_id", *TRIP_COLUMNS)
-    cleaned = C.clean_trips(raw)
-    append_quality_history(raw.select(*TRIP_COLUMNS), cleaned, ws.quality_history)
-    rows = FE.engineer_features(cleaned, keep=["_row_id"])
-    run = uuid.uuid4().hex
-    rows.write.parquet(ws.path(f"train_slice/{run}"))
-    rows = spark.read.parquet(ws.path(f"train_slice/{run}"))
-    n = rows.count()
     cv = None
     if family == "LR":
-        model, _ = fit_linear_model(rows, "LR")
+        model, _ = fit_linear_model(part.rows, "LR")
     elif family in ("Ridge", "Lasso"):
-        _assign_folds(rows, 5).write.parquet(ws.path(f"train_folds/{run}"))
-        folded = spark.read.parquet(ws.path(f"train_folds/{run}"))
-        kind = family.lower()
         alphas = TU.RIDGE_ALPHAS if family == "Ridge" else TU.LASSO_ALPHAS
-        settings = [TU.Setting(r, kind, a) for r in RECIPES for a in alphas]
-        summary, _scores, fits, _cr = TU.search(folded, settings, 5)
+        settings = [TU.Setting(r, family.lower(), a) for r in RECIPES for a in alphas]
+        summary, _scores, fits, _cr = TU.search(part.folded, settings, 5, recipes=part.recipes)
         best = int(summary[summary.is_best].setting.iloc[0])
         cv = float(summary[summary.is_best].mean_mae.iloc[0])
         _b0, _beta, fit, rec, _ = fits[(TU.ALL, best)]
         model = TripModel(family, rec, fit, params={"alpha": settings[best].alpha})
     else:
         from tripwright.plans import trees_jobs
-        model, cv = trees_jobs.search_family(spark, rows, family, prior)
-    err = _errors(model, rows).first()
-    return {"family": family, "recipe": model.recipe.name, "n_rows": n, "train_mae": err["mae"],
+        model, cv = trees_jobs.search_family(spark, part, family, prior)
+    err = _errors(model, part.rows).first()
+    return {"family": family, "recipe": model.recipe.name, "n_rows": part.n_rows, "train_mae": err["mae"],
             "train_rmse": err["rmse"]}, model, cv
 
 
@@ -385,7 +423,9 @@ def train_model(spark: SparkSession, store: DataFrame, ws: Workspace, family: st
 
     Returns (summary row dict, model).
     """
-    summary, model, cv = fit_slice(spark, store, ws, family, start, end)
+    part = TrainingSlice(store, ws, start, end)
+    summary, model, cv = fit_slice(spark, part, family)
+    part.append_report(ws.quality_history)
     ModelStore(spark, models_root or ws.models).save(model)
     record_version(spark, ws.ledger, model, cv, summary["n_rows"])
     return summary, model

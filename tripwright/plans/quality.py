@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.config import DEFAULTS, TripSettings
+from tripwright.functions.columns import log_distance, parse_pickup, round4, safe_ratio
 from tripwright.operators import clean as C
 from tripwright.operators import distributions as D
 from tripwright.operators import features as FE
@@ -21,48 +22,44 @@ from tripwright.schema import FEATURE_COLUMNS, TRIP_COLUMNS
 
 
 def cleaning_report(raw: DataFrame, s: TripSettings = DEFAULTS) -> DataFrame:
-    """Row and column counts after each cleaning step and each feature step."""
-    spark = raw.sparkSession
-    stages = [("input", raw)] + C.clean_stages(raw, s)
-    feats = FE.derive_features(stages[-1][1], s)
-    final = C.keep_between(feats, "log_haversine", FE.distance_bounds(feats, s))
-    stages += [("features", feats), ("trim_distance", final)]
-    # One job: tag every stage's rows and count them together.
-    counted = None
-    for i, (name, frame) in enumerate(stages, start=1):
-        part = frame.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).cast("int").alias("stage_order"), F.lit(name).alias("stage"), "rows",
-            F.lit(len(FEATURE_COLUMNS) if name in ("features", "trim_distance") else len(TRIP_COLUMNS))
-            .cast("int").alias("cols"))
-        counted = part if counted is None else counted.unionByName(part)
-    return counted
+    """Row and column counts after each cleaning step and each feature step.
+
+    A trip leaves at the first step it fails, so one pass counts how many steps each passes. The two
+    quantile trims need their bounds first.
+    """
+    complete = C.drop_incomplete(raw)
+    durations = C.quantile_bounds(complete, "trip_duration", s.duration_quantiles)
+    clean = C.clean_trips(raw, s, durations)
+    distances = FE.distance_bounds(FE.derive_features(clean, s), s)
+    tests = C.clean_tests(s, durations) | {"features": parse_pickup().isNotNull(), "trim_distance": C.between(log_distance(s), distances)}
+    failed = F.coalesce(*[F.when(~F.coalesce(test, F.lit(False)), F.lit(i)) for i, test in enumerate(tests.values(), 2)], F.lit(len(tests) + 2))
+    counted = raw.select(failed.alias("_left")).agg(*[F.count(F.when(F.col("_left") > i, True)).alias(f"_{i}") for i in range(1, len(tests) + 2)])
+    steps = [F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), F.col(f"_{i}").alias("rows"),
+                      F.lit(len(FEATURE_COLUMNS if name in ("features", "trim_distance") else TRIP_COLUMNS)).alias("cols"))
+             for i, name in enumerate(["input", *tests], 1)]
+    return counted.select(F.inline(F.array(*steps)))
 
 
 def quality_report(raw: DataFrame, cleaned_rows: int, run_id: str | None = None,
                    columns: list[str] = TRIP_COLUMNS) -> DataFrame:
     """One quality-history row per column: shapes, completeness and uniqueness."""
-    counts = P.column_counts(raw, columns)
-    comp = P.completeness(raw, columns, counts)
-    uniq = P.uniqueness(raw, columns, counts)
-    rid = run_id or uuid.uuid4().hex
-    return (
-        counts.select("column_name", "n").join(comp.withColumnRenamed("value", "completeness"), "column_name")
-        .join(uniq.withColumnRenamed("value", "uniqueness"), "column_name")
-        .select(
-            F.lit(rid).alias("run_id"), F.current_timestamp().alias("reported_at"),
-            F.col("n").alias("input_rows"), F.lit(len(columns)).cast("int").alias("input_cols"),
-            F.lit(int(cleaned_rows)).cast("bigint").alias("cleaned_rows"),
-            F.lit(len(columns)).cast("int").alias("cleaned_cols"),
-            "column_name", "non_null", "nulls", "completeness", "n_unique", "duplicates", "uniqueness",
-        )
-    )
-
-
-def append_quality_history(raw: DataFrame, cleaned: DataFrame, history_path: str,
+    n, present, unique = F.col("n"), F.col("non_null"), F.col("n_unique")
+    return P.column_counts(raw, columns).select(
+        F.lit(run_id or uuid.uuid4().hex).alias("run_id"), F.current_timestamp().alias("reported_at"),
+        n.alias("input_rows"), F.lit(len(columns)).cast("int").alias("input_cols"),
+        F.lit(int(cleaned_rows)).cast("bigint").alias("cleaned_rows"), F.lit(len(columns)).cast("int").alias("cleaned_cols"),
+        "column_name", "non_null", (n - present).alias("nulls"), round4(safe_ratio(present, n)).alias("completeness"),
+        "n_unique", (n - unique).alias("duplicates"), round4(safe_ratio(unique, n)).alias("uniqueness"))
+
+
+def append_quality_history(raw: DataFrame, cleaned: DataFrame | int, history_path: str,
                            run_id: str | None = None) -> DataFrame:
-    """Append this run's report to the history table; returns the run's rows."""
+    """Append this run's report to the history table; returns the run's rows.
+
+    cleaned: the clean rows, or how many there are.
+    """
     rid = run_id or uuid.uuid4().hex
-    report = quality_report(raw, cleaned.count(), rid)
+    report = quality_report(raw, cleaned if isinstance(cleaned, int) else cleaned.count(), rid)
     report.write.mode("append").parquet(history_path)
     spark = raw.sparkSession
     return spark.read.parquet(history_path).where(F.col("run_id") == rid)
