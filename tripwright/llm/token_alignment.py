@@ -84,7 +84,7 @@ def parts(text: str, size: int = 1 << 18) -> Iterator[str]:
 def groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side are in each group, from the byte offsets where tokens end."""
     a_at, b_at = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
-    shared = sorted(a_at.keys() & b_at.keys())
+    shared = list(filter(b_at.__contains__, a_at))  # in ascending order, as a_at's keys are
     return tuple(np.diff(np.fromiter(map(at.__getitem__, shared), np.int64, len(shared)), prepend=0) for at in (a_at, b_at))
 
 
@@ -133,8 +133,11 @@ class Aligner:
         n_a, n_b = len(self.a.bytes), len(self.b.bytes)
         a_end, b_end = np.cumsum(a_sizes), np.cumsum(b_sizes)
         out = np.empty(len(a) + len(b), np.int64)
-        out[np.arange(len(a)) + np.repeat(b_end - b_sizes, a_sizes)] = a + n_a * np.isin(np.arange(1, len(a) + 1), a_end)
-        out[np.arange(len(b)) + np.repeat(a_end, b_sizes)] = 2 * n_a + b + n_b * np.isin(np.arange(1, len(b) + 1), b_end)
+        a_written, b_written = a.copy(), 2 * n_a + b
+        a_written[a_end - 1] += n_a
+        b_written[b_end - 1] += n_b
+        out[np.arange(len(a)) + np.repeat(b_end - b_sizes, a_sizes)] = a_written
+        out[np.arange(len(b)) + np.repeat(a_end, b_sizes)] = b_written
         return sha256("".join(self._written[out].tolist())[:-1].encode()).hexdigest()
 
 
