@@ -57,37 +57,6 @@ def fit_impute(df: DataFrame, columns: list[str], strategy: str = "median") -> d
     raise ValueError(f"unknown imputation strategy {strategy!r}; expected median, mean or zero")
 
 
-def fit_scaler(df: DataFrame, columns: list[str], kind: str) -> dict[str, tuple[float, float]]:
-    """(centre, spread) per column for standard, robust or min-max scaling."""
-    if kind == "standard":
-        row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
-                     *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
-        stats = {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in columns}
-    elif kind == "minmax":
-        row = df.agg(*[F.min(c).alias(f"m_{c}") for c in columns],
-                     *[F.max(c).alias(f"x_{c}") for c in columns]).first()
-        stats = {c: (row[f"m_{c}"], None if row[f"m_{c}"] is None else row[f"x_{c}"] - row[f"m_{c}"]) for c in columns}
-    elif kind == "robust":
-        rows = exact_quantiles(_long(df, columns), "value", [0.25, 0.5, 0.75], ["column_name"],
-                               ["q25", "q50", "q75"]).collect()
-        got = {r["column_name"]: r for r in rows}
-        stats = {c: (got[c]["q50"], got[c]["q75"] - got[c]["q25"]) if c in got else (None, None) for c in columns}
-    else:
-        raise ValueError(f"unknown scaler {kind!r}")
-    out = {}
-    for c, (m, sd) in stats.items():
-        m = 0.0 if m is None else float(m)
-        sd = 1.0 if (sd is None or sd == 0) else float(sd)
-        out[c] = (m, sd)
-    return out
-
-
-def fit_categories(df: DataFrame, columns: list[str]) -> dict[str, list[int]]:
-    """Sorted distinct non-null values of each categorical column."""
-    row = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
-    return {c: [int(v) for v in (row[c] or [])] for c in columns}
-
-
 @dataclass
 class Recipe:
     """A fitted preprocessing recipe: fills, scaling statistics and categories."""
@@ -151,19 +120,6 @@ class Recipe:
         return Recipe(**d)
 
 
-def fit_recipe(df: DataFrame, name: str) -> Recipe:
-    """Fit one of the three recipes on the training rows ``df``."""
-    if name not in RECIPE_STEPS:
-        raise ValueError(f"unknown recipe {name!r}; expected one of {RECIPES}")
-    fill, scaler, drop_first = RECIPE_STEPS[name]
-    fills = fit_impute(df, MODEL_NUMERIC, fill)
-    filled = df.select(
-        *[F.when(is_missing(c), F.lit(fills[c])).otherwise(F.col(c).cast("double")).alias(c) for c in MODEL_NUMERIC])
-    scale = fit_scaler(filled, MODEL_NUMERIC, scaler)
-    cats = fit_categories(df, MODEL_CATEGORICAL)
-    return Recipe(name, fills, scale, cats, drop_first)
-
-
 def one_hot_indicators(recipe: Recipe) -> Column:
     cols = []
     for c in recipe.categorical:

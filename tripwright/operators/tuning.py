@@ -95,13 +95,10 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
                         names: Sequence[str] = RECIPES) -> ContextRecipes:
     """Fit the recipes ``names`` on every training context of complete rows.
 
-    ``rows`` must hold the six model inputs with no missing value (clean rows),
-    so the fills are fitted but never applied. Where only the fill of option1
-    needs a median, it comes from a sketch in the same pass as the means;
-    exact quartiles are selected for option2 alone, which scales by them.
+    ``rows`` must hold the six model inputs with no missing value (clean rows); the fills are for
+    rows to predict later.
     """
     contexts = [ALL] + list(folds)
-    robust = "option2" in names
     if not folds:
         rows = rows.withColumn(fold_col, F.lit(-2))
     base = rows.select(fold_col, *MODEL_NUMERIC, *MODEL_CATEGORICAL)
@@ -113,14 +110,7 @@ def fit_context_recipes(rows: DataFrame, folds: list[int], fold_col: str = "fold
         aggs += [F.sum(x).alias(f"s_{c}"), F.sum(x * x).alias(f"ss_{c}"), F.min(c).alias(f"mn_{c}"),
                  F.max(c).alias(f"mx_{c}")]
     aggs += [F.collect_set(c).alias(f"cat_{c}") for c in MODEL_CATEGORICAL]
-    quart = {}
-    if "option1" in names and not robust:
-        medians = base.agg(*[F.percentile_approx(F.when(F.col(fold_col) != ctx, F.col(c)), 0.5).alias(f"{ctx}_{c}")
-                             for ctx in contexts for c in MODEL_NUMERIC]).first()
-        quart = {(ctx, c): {"q25": None, "q50": medians[f"{ctx}_{c}"], "q75": None}
-                 for ctx in contexts for c in MODEL_NUMERIC}
-    elif robust:
-        quart = _quartiles(base, contexts, fold_col)
+    quart = _quartiles(base, contexts, fold_col) if {"option1", "option2"} & set(names) else {}
     per_fold = {r[fold_col]: r for r in base.groupBy(fold_col).agg(*aggs).collect()}
     fold_keys = sorted(per_fold)
     out: dict[int, dict[str, Recipe]] = {}

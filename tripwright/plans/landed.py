@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwright.config import DEFAULTS
 from tripwright.functions import columns as X
+from tripwright.functions.stats import exact_quantiles
 from tripwright.operators import clean as C
 from tripwright.operators import distributions as D
 from tripwright.operators import features as FE
@@ -243,19 +244,16 @@ def cell_flow_matrix(spark, data_dir):
 def late_trips(spark, data_dir):
     """Per landed file: trips picked up well before the file's main period.
 
-    The period starts at the file's fifth percentile of pickup times. A trip is late if it lies
-    more than a day before that, and also more than a fifth of the time from there to the
-    median, so that a backfill of months has no late trips at its start. Rows whose pickup
-    does not parse are counted apart.
+    Late trips lie before that period, so up to half of a file's rows may be late without moving its
+    median out of it. The period reaches about as far back from the median as on from there; a trip is late if it
+    lies more than a day and a quarter of that span before. Rows whose pickup does not parse are counted apart.
     """
-    from tripwright.functions.stats import exact_quantiles
     land = _landing(spark, data_dir).select("file_name", X.parse_pickup().alias("_ts"))
     epoch = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', _ts)")
     secs = land.select("file_name", epoch.cast("double").alias("_s"))
-    period = exact_quantiles(secs, "_s", [0.05, 0.5], ["file_name"], ["_start", "_median"]).drop("n")
-    j = secs.join(period, "file_name", "left")
-    margin = F.greatest(F.lit(86400.0), (F.col("_median") - F.col("_start")) / 5)
-    late = F.col("_s") < F.col("_start") - margin
+    period = exact_quantiles(secs, "_s", [0.5, 0.99], ["file_name"], ["_median", "_end"]).drop("n")
+    j = secs.join(F.broadcast(period), "file_name", "left")  # a row for each file
+    late = F.col("_s") < F.col("_median") - (F.col("_end") - F.col("_median")) * 1.25 - 86400
     return j.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count("_s").alias("parsed_rows"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),

@@ -272,8 +272,8 @@ RESENT_TRIPS = f"""SELECT id, times_sent, files, durations, dropoffs, (durations
          count(DISTINCT trip_duration) AS durations, count(DISTINCT {PICKUP_TS.replace("pickup", "dropoff")}) AS dropoffs
   FROM trip_landing GROUP BY trim(id)) WHERE times_sent > 1"""
 LATE_TRIPS = f"""WITH t AS (SELECT file_name, epoch({PICKUP_TS}) AS s FROM trip_landing),
-m AS (SELECT file_name, quantile_cont(s, 0.05) AS q, quantile_cont(s, 0.5) AS med FROM t GROUP BY file_name),
-l AS (SELECT t.file_name, s, s < q - greatest(86400.0, (med - q) / 5) AS late FROM t JOIN m USING (file_name))
+m AS (SELECT file_name, quantile_cont(s, 0.5) AS med, quantile_cont(s, 0.99) AS last FROM t GROUP BY file_name),
+l AS (SELECT t.file_name, s, s < med - (last - med) * 1.25 - 86400 AS late FROM t JOIN m USING (file_name))
 SELECT file_name, count(*) AS rows, count(s) AS parsed_rows, count(*) FILTER (WHERE late) AS late_rows,
        CASE WHEN count(s) > 0 THEN (count(*) FILTER (WHERE late)) / count(s) END AS late_share
 FROM l GROUP BY file_name"""

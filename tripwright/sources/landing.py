@@ -7,13 +7,15 @@ can be traced back to their file and line.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schema import LANDED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
-KNOWN_FORMATS = ("csv", "json", "parquet")
 # Marks a quoted empty CSV field while parsing, so it reads as empty text
 # while an unquoted empty field reads as null.
 EMPTY_MARK = "\u0000empty\u0000"
@@ -23,14 +25,6 @@ class SchemaMismatch(ValueError):
     """A landed file does not carry the declared columns and types."""
 
 
-def check_format(source_type: str | None) -> str:
-    """The reader name for a declared format; null means csv; unknown is an error."""
-    fmt = "csv" if source_type is None else source_type
-    if fmt not in KNOWN_FORMATS:
-        raise ValueError(f"unknown source format {source_type!r}; expected one of {KNOWN_FORMATS}")
-    return fmt
-
-
 # ------------------------------------------------------------------ CSV
 
 def csv_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +104,51 @@ def parse_trip_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
+def read_trip_json(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Read landed files of JSON lines, as parse_trip_json() does; line_no only orders a file's lines."""
+    lines = spark.read.text(root).select("file_name", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("body"))
+    return parse_trip_json(lines)
+
+
+_DOCUMENT_OPTIONS = {"allowSingleQuotes": "false"}
+
+
+def read_trip_documents(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Read JSON files that each hold one document: an array of trips, or a map of columns.
+
+    In the second layout each of the eleven trip fields maps positions, as text, to values.
+    Fields are converted as by ``parse_trip_json``. Files sit under ``root`` in ``file_name=<landed name>``
+    folders. Returns ``(rows, rejected)``: rows carry file_name, layout ('records' or 'columns'), position
+    from 0 and the trip columns; rejected lists the paths of documents in neither layout. One document
+    is parsed in one task; the values of a map of columns are put together to rows by a shuffle.
+    """
+    text = F.col("value")
+    files = (spark.read.text(root, wholetext=True)
+             .select("file_name", F.col("_metadata.file_path").alias("path"), F.regexp_extract(text, r"^\s*(\S)", 1).alias("_opens"), "value"))
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in TRIP_COLUMNS])
+    records = files.where("_opens = '['").select("file_name", "path", F.from_json(text, T.ArrayType(texts), _DOCUMENT_OPTIONS).alias("_all"))
+    good = F.col("_all").isNotNull() & ~F.exists("_all", lambda one: one.isNull())
+    by_record = records.where(good).select("file_name", "path", F.lit("records").alias("layout"), F.posexplode("_all").alias("position", "_j"))
+
+    maps = T.StructType([T.StructField(c, T.MapType(T.StringType(), T.StringType())) for c in TRIP_COLUMNS])
+    columns = files.where("_opens = '{'").select("file_name", "path", F.from_json(text, maps, _DOCUMENT_OPTIONS).alias("_all"))
+    whole = functools.reduce(operator.and_, [F.col("_all")[c].isNotNull() & F.forall(F.map_keys(F.col("_all")[c]), lambda k: k.rlike("^[0-9]+$"))
+                                             for c in TRIP_COLUMNS])
+    whole = F.coalesce(whole, F.lit(False))
+
+    def entries(c: str) -> F.Column:
+        return F.transform(F.map_entries(F.col("_all")[c]), lambda e: F.struct(F.lit(c).alias("field"), e["key"].alias("key"), e["value"].alias("text")))
+
+    value = F.struct(*[F.max(F.when(F.col("field") == c, F.col("text"))).alias(c) for c in TRIP_COLUMNS])
+    by_column = (columns.where(whole).select("file_name", "path", F.inline(F.flatten(F.array(*map(entries, TRIP_COLUMNS))))).groupBy("file_name", "path", F.col("key").cast("int").alias("position"))
+                 .agg(value.alias("_j")).select("file_name", "path", F.lit("columns").alias("layout"), "position", "_j"))
+    rows = by_record.unionByName(by_column).select("file_name", "layout", F.col("position").cast("long").alias("position"),
+                                                   *[_json_field(c, F.col("_j")[c]).alias(c) for c in TRIP_COLUMNS])
+    rejected = (files.where("_opens not in ('[', '{')").select("path").unionByName(records.where(~good).select("path"))
+                .unionByName(columns.where(~whole).select("path")))
+    return rows, rejected
+
+
 # ------------------------------------------------------------------ Parquet
 
 def read_trip_parquet(spark: SparkSession, paths: list[str], schema: T.StructType = LANDED_SCHEMA) -> DataFrame:
@@ -160,9 +199,15 @@ def slice_file_rows(rows: DataFrame, file_name: str, start: int | None, end: int
     return one.where((pos >= s) & (pos < e))
 
 
-def file_positions(rows: DataFrame) -> DataFrame:
-    """Largest line number per file (its position count) and its row count."""
-    return rows.groupBy("file_name").agg(
-        F.max("line_no").alias("n_positions"), F.count(F.lit(1)).alias("file_rows")
-    )
+# ------------------------------------------------------------------ any format
+
+def read_landed(spark: SparkSession, source_type: str | None, root: str) -> tuple[DataFrame, DataFrame]:
+    """Read landed trip files of a declared format, null meaning csv: (rows, rejected files or lines).
 
+    json is one object a line, json_document one document a file. Any other format is an error.
+    """
+    readers = {"csv": read_trip_csv, "json": read_trip_json, "json_document": read_trip_documents}
+    reader = readers.get("csv" if source_type is None else source_type)
+    if reader is None:
+        raise ValueError(f"unknown source format {source_type!r}; expected one of {sorted(readers)}")
+    return reader(spark, root)

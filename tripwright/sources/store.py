@@ -93,8 +93,3 @@ class TripStore:
         if end is not None:
             cond = cond & (F.col("_row_id") < end)
         return self.read().where(cond)
-
-
-def trip_part(df: DataFrame) -> DataFrame:
-    """The eleven trip columns only (no store bookkeeping)."""
-    return df.select(*TRIP_COLUMNS)
