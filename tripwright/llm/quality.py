@@ -133,32 +133,46 @@ def fit(rows: list[tuple[Features, np.ndarray]], rank: int = 8, epochs: int = 12
     return model
 
 
+def _joined(rows: list[Features]) -> Features:
+    first = np.concatenate([[0], np.cumsum([len(x.index) for x in rows])])
+    return Features(np.concatenate([x.index for x in rows]), np.concatenate([x.value for x in rows]), first)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", max_rows: int = 6000) -> FactorisationMachine:
+                  label_col: str = "quality", max_rows: int = 6000, batch_terms: int = 1 << 17) -> FactorisationMachine:
     """Fit the classifier on at most `max_rows` labelled documents, picked by the hash of their id.
 
     Rows without id or label aren't used; of an id's labels the largest counts. With no
-    labelled document at all, every score is one half.
+    labelled document at all, every score is one half. Documents are learned from in the order of that hash, in
+    batches of about batch_terms features, so the partitions of the tables don't matter.
     """
     picked = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("float").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(picked), "_id")
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(picked), "_id")
+            .select(F.xxhash64("_id").alias("_key"), "_label", "_text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "_text", 1 << 19):
                 x = features(piece["_text"])
+                spans = list(zip(x.first[:-1], x.first[1:]))
                 yield pa.RecordBatch.from_pydict({
-                    "key": [piece["_id"][0].as_py()], "label": [piece["_label"].to_numpy().tobytes()], "index": [x.index.astype(np.uint16).tobytes()],
-                    "value": [x.value.tobytes()], "first": [x.first.astype(np.int64).tobytes()]})
+                    "key": piece["_key"], "label": piece["_label"],
+                    "places": pa.array([x.index[i:j].astype(np.uint16).tobytes() for i, j in spans], pa.binary()),
+                    "value": pa.array([x.value[i:j].tobytes() for i, j in spans], pa.binary())})
 
-    parts = rows.mapInArrow(extract, "key long, label binary, index binary, value binary, first binary").collect()
-    batches = [(Features(np.frombuffer(r["index"], np.uint16).astype(np.int64), np.frombuffer(r.value, np.float32), np.frombuffer(r.first, np.int64)),
-                np.frombuffer(r.label, np.float32)) for r in sorted(parts, key=lambda r: r.key)]
-    if not batches:
+    found = sorted(rows.mapInArrow(extract, "key long, label float, places binary, value binary").collect(), key=lambda r: (r.key, r.places, r.value))
+    if not found:
         size = STATISTICS + BUCKETS
         return FactorisationMachine(0.0, np.zeros(size, np.float32), np.zeros((size, 1), np.float32), np.zeros(STATISTICS), np.ones(STATISTICS))
+    sizes = np.array([len(r.places) // 2 for r in found])
+    batch_of = (np.cumsum(sizes) - sizes) // batch_terms
+    batches = []
+    for batch in np.unique(batch_of):
+        part = [found[i] for i in np.flatnonzero(batch_of == batch)]
+        texts = [Features(np.frombuffer(r.places, np.uint16).astype(np.int64), np.frombuffer(r.value, np.float32), np.array([0])) for r in part]
+        batches.append((_joined(texts), np.array([r.label for r in part], np.float32)))
     return fit(batches)
 
 
