@@ -1,10 +1,13 @@
-"""Tree laws and the depth-cut shortcut, on the training rows."""
+"""Trees against a plain recursion, and the tree jobs on the training rows."""
 
 import numpy as np
 import pytest
 
+from tripwright.operators import trees as T
+from tripwright.operators.registry import ModelStore
 from tripwright.plans import modeling as M
 from tripwright.plans import trees_jobs as TJ
+from tripwright.workspace import new_workspace
 
 
 @pytest.fixture(scope="module")
@@ -12,14 +15,98 @@ def S(spark, sf_small):
     return M.training_rows(spark, sf_small)
 
 
-def test_fit_tree_laws(spark, sf_small, S):
-    out = TJ.fit_tree(spark, sf_small, 5, 4).toPandas()
+def plain(x, y, weight, max_depth, min_leaf, min_split):
+    """Predictions for x of a tree grown by trying every split of every node."""
+    out = np.zeros(len(x))
+
+    def node(inside, depth):
+        w, label = weight * inside, y
+        n, mean = w.sum(), (w * label).sum() / w.sum()
+        best = (1e-9, None)
+        for f in range(x.shape[1]) if depth < max_depth and n >= min_split else ():
+            values = np.unique(x[w > 0, f])
+            for low, high in zip(values, values[1:]):
+                left = w * (x[:, f] <= low)
+                if min_leaf <= left.sum() <= n - min_leaf:
+                    gain = (left * label).sum() ** 2 / left.sum() + ((w - left) * label).sum() ** 2 / (n - left.sum()) - n * mean**2
+                    best = max(best, (gain, (f, (low + high) / 2)), key=lambda b: b[0])
+        if best[1] is None:
+            out[inside] = mean
+            return
+        goes = x[:, best[1][0]] <= best[1][1]
+        node(inside & goes, depth + 1)
+        node(inside & ~goes, depth + 1)
+
+    node(np.ones(len(x), bool), 0)
+    return out
+
+
+@pytest.mark.parametrize(("max_depth", "min_leaf", "min_split", "columns"), [(3, 3, 8, [0, 1, 2]), (99, 1, 2, [1]), (99, 4, 10, [0]), (5, 2, 5, [2]), (2, 5, 2, [3, 1])])
+def test_trees_equal_a_plain_recursion(max_depth, min_leaf, min_split, columns):
+    rng = np.random.default_rng(5)
+    for i in range(10):
+        x = np.column_stack([rng.integers(0, 30, 90), rng.normal(size=(90, 2)), rng.integers(0, 2, 90)]).astype(float)[:, columns]
+        y, weight = rng.normal(size=90) + x[:, 0], T.bootstrap(90, 1, i)
+        want = plain(x, y, weight, max_depth, min_leaf, min_split)
+        tree = T.grow(x, y, weight, max_depth, min_leaf, min_split)
+        assert np.allclose(tree.predict(x, [(T.UNLIMITED, 2)])[0], want) and np.allclose(tree.value[tree.leaf(x)], want)
+
+
+def test_one_tree_serves_all_depths_and_split_sizes():
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(size=(400, 2)).round(1), rng.integers(0, 2, (400, 2))])
+    y = rng.normal(size=400) + x[:, 0]
+    limits = [(d, s) for d in (0, 1, 4, 9, T.UNLIMITED) for s in (2, 7, 50)]
+    for found, (depth, split) in zip(T.grow(x, y, min_leaf=2).predict(x, limits), limits):
+        assert (found == T.grow(x, y, None, depth, 2, split).predict(x, [(T.UNLIMITED, 2)])[0]).all()
+    trees = [T.grow(x, y, T.bootstrap(400, 1, i)) for i in range(4)]
+    for found, (n, depth) in zip(T.forest_predictions(trees, x, settings := [(1, 2), (4, None), (3, 2)]), settings):
+        assert np.allclose(found, np.mean([t.predict(x, [(depth or T.UNLIMITED, 2)])[0] for t in trees[:n]], axis=0))
+
+
+def test_trees_without_a_choice():
+    for y, weight in (([], []), ([2.0], [1]), ([2.0, 2.0], [1, 1]), ([1.0, 3.0], [0, 0])):
+        tree = T.grow(np.zeros((len(y), 2)), np.array(y), np.array(weight))
+        assert len(tree.value) == 1 and tree.value[0] == (2 if sum(weight) else 0)
+
+
+def test_fit_tree_laws(spark, sf_small, S, monkeypatch):
     y = S.select("_row_id", M.LABEL).toPandas()
-    j = out.merge(y, on="_row_id")
-    leaves = j.groupby("leaf")
-    assert leaves.size().min() >= 4
-    assert leaves.ngroups <= 2 ** 5
-    assert np.allclose(leaves.prediction.first(), leaves[M.LABEL].mean(), rtol=1e-9)
-    mse = ((j.prediction - j[M.LABEL]) ** 2).mean()
-    assert mse <= ((j[M.LABEL] - j[M.LABEL].mean()) ** 2).mean()
+    for max_rows in (T.MAX_ROWS, 300):  # with few rows to grow on, leaves still have the means of all
+        monkeypatch.setattr(T.sample, "__defaults__", ((), max_rows))
+        j = TJ.fit_tree(spark, sf_small, 5, 4).toPandas().merge(y, on="_row_id")
+        leaves = j.groupby("leaf")
+        assert len(j) == len(y) and leaves.size().min() >= 4 and 1 < leaves.ngroups <= 2 ** 5
+        assert np.allclose(leaves.prediction.first(), leaves[M.LABEL].mean(), rtol=1e-9)
+        assert ((j.prediction - j[M.LABEL]) ** 2).mean() < j[M.LABEL].var()
+
+
+def test_searches_measure_every_setting(spark, sf_small, S):
+    """A fold's error is that of trees fitted on the other folds alone."""
+    folded = M.folded_rows(spark, sf_small)
+    grid = [{"max_depth": 3, "min_split": 2, "min_leaf": 2}, {"max_depth": 5, "min_split": 40, "min_leaf": 2}]
+    fitted = TJ.TU.fit_context_recipes(folded, list(range(5)))
+    summary = TJ.cv_grid(spark, folded, "DT", grid, fitted=fitted).set_index(["recipe", "setting"])
+    rows = folded.toPandas().sort_values("_row_id")
+    assert len(summary) == 6 and summary.is_best.sum() == 1 and summary.mean_mae[summary.is_best].iloc[0] == summary.mean_mae.min()
+    for (recipe, i), found in summary.iterrows():
+        maes = []
+        for fold in range(5):
+            train, x = (rows.fold != fold).to_numpy(), fitted.recipes[fold][recipe].matrix(rows)
+            tree = T.grow(x[train], rows[M.LABEL].to_numpy()[train], None, *[grid[i][k] for k in ("max_depth", "min_leaf", "min_split")])
+            maes.append(np.abs(tree.predict(x[~train], [(T.UNLIMITED, 2)])[0] - rows[M.LABEL][~train]).mean())
+        assert found.mean_mae == pytest.approx(np.mean(maes)) and found.std_mae == pytest.approx(np.std(maes))
+
 
+def test_stored_forests_predict_the_same_and_regrow(spark, S):
+    recipe = M.fit_recipe_all(S, "option2")
+    model = TJ.fit_setting(S, "RF", recipe, {"num_trees": 3, "max_depth": None})
+    store = ModelStore(spark, new_workspace(spark, "forest-test").models)
+    store.save(model)
+    loaded = store.load("RF")
+    a, b = (m.predict(S).select("_row_id", "prediction").toPandas().sort_values("_row_id").prediction.to_numpy() for m in (model, loaded))
+    x = recipe.matrix(S.toPandas().sort_values("_row_id"))
+    assert (a == b).all() and np.allclose(a, T.forest_predictions(model.trees, x, [(3, None)])[0])
+    assert [g["num_trees"] for g in TJ.regrown(loaded)][::3] == [3, 13, 23]
+    more = TJ.fit_setting(S, "RF", recipe, {"num_trees": 5, "max_depth": None})
+    assert all((t.value == u.value).all() for t, u in zip(model.trees, more.trees))
