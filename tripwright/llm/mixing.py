@@ -24,7 +24,8 @@ class Mix:
     """What mix_sources() finds.
 
     documents: key, copy (see row_identity), doc_id, size, source_size, target, taken.
-    pieces: slot, key, copy, doc_id, from_word, to_word - the words that each slot takes.
+    pieces: slot, key, copy, doc_id, round, from_word, to_word - the words that each slot takes; round
+    counts how often the document was gone through before.
     """
 
     documents: DataFrame
@@ -59,39 +60,42 @@ def van_der_corput(n: Column) -> Column:
     return F.conv(mirrored, 2, 10).cast("double") / F.lit(float(2**POINT_BITS))
 
 
-def schedule(targets: DataFrame, block_words: int, chunk_slots: int = 1 << 16) -> DataFrame:
-    """Slots 0, 1, 2, ... with their source_no and their rank among the source's slots, and the words each takes.
+def schedule(targets: DataFrame, slots: int, cells: int = 1 << 12, chunk_slots: int = 1 << 16) -> DataFrame:
+    """Slots 0, 1, 2, ... with their source_no and their rank among the source's slots.
 
     Slot n goes to the source in whose stretch of the cumulated targets point n
-    lies, so that every run of slots has nearly the mix of the whole. A source with n
-    slots takes target / n words in each. Small sources without a slot get one at the end.
+    lies, so that every run of slots has nearly the mix of the whole. Small sources without a
+    slot get one at the end. Points meet only the stretches that reach into their cell of [0, 1).
     """
     spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    slots = max(1, round(total / block_words))
     before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = (targets.where("target > 0").withColumn("upto", F.sum("target").over(before) / total)
-                 .withColumn("from", F.lag("upto", 1, 0.0).over(Window.orderBy("source_no"))))
-    points = spark.range(slots).select(F.col("id").alias("slot"), van_der_corput(F.col("id")).alias("point"))
-    dealt = points.join(stretches, (F.col("point") >= F.col("from")) & (F.col("point") < F.col("upto"))).select("slot", "source_no")
+    stretches = (targets.where("target > 0").withColumn("sum", F.sum("target").over(before))
+                 .withColumn("upto", F.col("sum") / F.max("sum").over(Window.partitionBy()))
+                 .withColumn("from", F.lag("upto", 1, 0.0).over(Window.orderBy("source_no"))).select("source_no", "from", "upto"))
+    cell = lambda point: F.floor(point * cells)
+    reached = stretches.withColumn("cell", F.explode(F.sequence(cell(F.col("from")), cell(F.col("upto")))))
+    points = spark.range(slots).select(F.col("id").alias("slot"), van_der_corput(F.col("id")).alias("point")).withColumn("cell", cell(F.col("point")))
+    dealt = points.join(reached, "cell").where("point >= `from` and point < upto").select("slot", "source_no")
+    dealt = staged(dealt, "mix-slots")
     dealt = dealt.unionByName(stretches.join(dealt, "source_no", "left_anti").select((F.lit(slots) + F.col("source_no")).alias("slot"), "source_no"))
     dealt = dealt.withColumn("chunk", F.floor(F.col("slot") / chunk_slots)).withColumn("one", F.lit(1))
-    ranked = running_total(dealt, "source_no", "chunk", ["slot"], "one", "rank").select("slot", "source_no", "rank")
-    return ranked
+    return running_total(dealt, "source_no", "chunk", ["slot"], "one", "rank").select("slot", "source_no", "rank")
 
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = 1024, chunk_rows: int = 100_000,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = 1024, least_slots: int = 1 << 18,
+    chunk_rows: int = 100_000,
 ) -> Mix:
     """Choose which words of which documents make a mix with given weights of the sources.
 
-    The weights go to sources in code-point order, null last, and repeat. The documents
-    of each source stand in hash order, one after the other, and after the last
-    the first again. This stream is cut into equal blocks, one for each slot of the
-    source in schedule(); the blocks end where the source's target is reached. So a
-    source's words come within one of its target, and no document is taken
-    more often than `most` times. Runs agree, as nothing depends on the order of rows.
+    The weights go to sources in code-point order, null last, and repeat. schedule() deals
+    slots to the sources by their targets. The documents of each source stand in hash order, one
+    after the other, and after the last the first again; each of the source's slots takes the next block
+    of this stream. Blocks are equally long for all sources: block_words words, or less where the
+    mix would have fewer than least_slots of them. So the number of its slots decides what a source gives,
+    which is some blocks from its target at most, and no document is taken more often than `most`
+    times. Runs agree, as nothing depends on the order of rows.
 
     Null and empty texts have size 0 and are never taken. Repeated rows are rows like others.
     """
@@ -108,21 +112,19 @@ def mix_sources(
               .withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks))))
     placed = staged(running_total(placed, "source_no", "chunk", ["key", "copy"], "size", "start"), "mix-streams")
 
-    slots = staged(schedule(sources, block_words), "mix-schedule")
-    words = F.floor(F.col("target") + F.lit(1e-6))
-    blocks = (slots.groupBy("source_no").agg(F.count("*").alias("blocks")).join(sources, "source_no")
-              .select("source_no", "blocks", words.alias("words")))
-    first = lambda rank: F.floor(rank * F.col("words") / F.col("blocks"))
-    block_of = lambda word: F.floor(((word + 1) * F.col("blocks") - 1) / F.col("words"))
-    rounds = (placed.where("size > 0").join(blocks, "source_no")
+    total = sources.agg(F.sum("target")).first()[0] or 0.0
+    block = max(1, min(block_words, int(total // least_slots)))
+    slots = staged(schedule(sources, round(total / block)), "mix-schedule")
+    words = F.least(F.col("blocks") * block, F.floor(F.col("source_size") * F.lit(float(most)))).alias("words")
+    streams = slots.groupBy("source_no").agg(F.count("*").alias("blocks")).join(sources, "source_no").select("source_no", words)
+    rounds = (placed.where("size > 0").join(streams, "source_no")
               .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(int(-(-most // 1))))))
               .withColumn("begin", F.col("start") + F.col("round") * F.col("source_size"))
               .withColumn("end", F.least(F.col("begin") + F.col("size"), "words")).where("begin < end")
-              .withColumn("rank", F.explode(F.sequence(block_of(F.col("begin")), block_of(F.col("end") - 1)))))
-    low, high = F.greatest("begin", first(F.col("rank"))), F.least("end", first(F.col("rank") + 1))
+              .withColumn("rank", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block)))))
+    low, high = F.greatest("begin", F.col("rank") * block), F.least("end", (F.col("rank") + 1) * block)
     pieces = (rounds.join(slots, ["source_no", "rank"])
-              .select("slot", "key", "copy", "doc_id", (low - F.col("begin")).alias("from_word"), (high - F.col("begin")).alias("to_word"))
-              .where("from_word < to_word"))
+              .select("slot", "key", "copy", "doc_id", "round", (low - F.col("begin")).alias("from_word"), (high - F.col("begin")).alias("to_word")))
     taken = pieces.groupBy("key", "copy").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     documents = placed.join(taken, ["key", "copy"], "left").select(
         "key", "copy", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
@@ -130,15 +132,16 @@ def mix_sources(
 
 
 def draw_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The rows of docs as often as mix_sources() takes them: not at all, once, or several times.
+    """The rows of docs as often as mix_sources() takes them, in the order of their slots.
 
-    Texts stay whole. At most one document of a source is taken in part; it is rounded.
+    Every long run of rows so has nearly the target mix. Texts stay whole: a document that is taken
+    in part, as the last one of a source may be, is there if at least half of it is taken.
     """
-    text_hash, key, copy, times = unused(docs, "_text_hash", "_key", "_copy", "_times")
+    text_hash, key, copy, slot = unused(docs, "_text_hash", "_key", "_copy", "_slot")
     mix = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
-    taken = (mix.documents.where("taken > 0")
-             .select(F.col("key").alias(key), F.col("copy").alias(copy), F.round(F.col("taken") / F.col("size")).cast("int").alias(times)))
+    taken = (mix.pieces.groupBy("key", "copy", "round").agg(F.min_by("slot", "from_word").alias(slot), F.sum(F.col("to_word") - F.col("from_word")).alias("words"))
+             .join(mix.documents.select("key", "copy", "size"), ["key", "copy"]).where(F.col("words") * 2 >= F.col("size"))
+             .select(F.col("key").alias(key), F.col("copy").alias(copy), slot))
     hashed = docs.withColumn(text_hash, F.xxhash64(_text(text_col)))
     rows = row_identity(hashed, [id_col, source_col, text_hash], key, copy)
-    return (rows.join(taken.where(F.col(times) > 0), [key, copy])
-            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns))
+    return rows.join(taken, [key, copy]).orderBy(slot, key, copy).select(*docs.columns)
