@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tripwright.functions.stats import dense_index, exact_quantiles
+from tripwright.operators.distributions import density_curve
 
 PROBS = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.995, 1.0]
 
@@ -46,3 +47,13 @@ def test_dense_index_is_dense_and_ordered(spark):
     assert [r.rid for r in got] == list(range(10, 10 + len(rows)))
     keys = [(r.k, r.pos) for r in got]
     assert keys == sorted(keys)
+
+
+def test_density_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(5, 1, 3000), rng.exponential(40, 500), [400.0, 0.0]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = density_curve(df, ["v"]).orderBy("j").toPandas()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    direct = np.exp(-(((got.x.to_numpy()[:, None] - values) / h) ** 2) / 2).sum(axis=1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert len(got) == 200 and np.allclose(got.density, direct, rtol=1e-9, atol=1e-9 * direct.max())
