@@ -11,6 +11,7 @@ from tripwright.operators import tuning as TU
 from tripwright.plans import experiments as E
 from tripwright.plans import modeling as M
 from tripwright.plans import sources_jobs
+from tripwright.plans.error_report import error_breakdown
 from tripwright.plans.ingest import store_rows
 from tripwright.schema import COORDINATES, MODEL_CATEGORICAL, TRIP_COLUMNS
 from tripwright.sources.tables import holdout_trips
@@ -86,6 +87,19 @@ def test_training_and_evaluation(spark, sf_small, S, H):
         M.train_job(spark, sf_small, "LR", 10**9)
 
 
+def test_errors_by_dimension(spark, sf_small, S, H):
+    got = error_breakdown(spark, sf_small).toPandas()
+    mae, _ = errors(S, H)
+    for dimension, part in got.groupby("dimension"):
+        assert part.n_scored.sum() == len(H) and (part.mae * part.n_scored).sum() / len(H) == pytest.approx(mae, rel=1e-6)
+    start, weights = solved(encoded(S, S, "option1"), S[M.LABEL].to_numpy())
+    off = start + encoded(S, H, "option1") @ weights - H[M.LABEL]
+    values = {"hour": H.hour.astype(str), "is_jamm": H.is_jamm.map({True: "true", False: "false"}), "km": np.floor(np.expm1(H.log_haversine) + 1e-9).astype(int).astype(str)}
+    for dimension, value in values.items():
+        part = got[got.dimension == dimension].set_index("value")
+        assert part.rmse.to_dict() == {v: pytest.approx(np.sqrt((o**2).mean()), rel=1e-6) for v, o in off.groupby(value)}
+
+
 def test_ledger(spark, sf_small, S):
     ridge, plain = M.model_ledger(spark, sf_small).orderBy("saved_at").collect()
     assert (ridge.family, plain.family, ridge.n_train, plain.n_train) == ("Ridge", "LR", len(S), len(S))
