@@ -110,3 +110,12 @@ def test_stored_forests_predict_the_same_and_regrow(spark, S):
     assert [g["num_trees"] for g in TJ.regrown(loaded)][::3] == [3, 13, 23]
     more = TJ.fit_setting(S, "RF", recipe, {"num_trees": 5, "max_depth": None})
     assert all((t.value == u.value).all() for t, u in zip(model.trees, more.trees))
+
+
+def test_a_large_forest_reaches_the_tasks_by_broadcast(spark):
+    rng = np.random.default_rng(1)
+    trees = [T.grow(rng.normal(size=(50, 3)), rng.normal(size=50)) for _ in range(3)]
+    table = T.trees_table(spark, trees)
+    assert not any(name in table._jdf.queryExecution().toString() for name in ("LocalRelation", "LocalTableScan", "ExistingRDD"))
+    for a, b in zip(T.trees_of(table), trees, strict=True):
+        assert all((getattr(a, name) == getattr(b, name)).all() for name in ("feature", "threshold", "left", "size", "value"))
