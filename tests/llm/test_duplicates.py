@@ -9,7 +9,7 @@ import numpy as np
 
 from tripwright.llm.exact_dedup import frequent_values, mark_copies
 from tripwright.llm.near_dedup import drop_near_duplicates, near_duplicates, spanning_links, super_min_hash
-from tripwright.llm.substring_dedup import remove_repeats
+from tripwright.llm.substring_dedup import _repeats_of_shard, _Shard, remove_repeats
 from tripwright.llm.suffix_array import suffix_array
 from tripwright.llm.text import mix
 
@@ -113,6 +113,16 @@ def test_repeated_passages(docs, rows):
         assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
 
 
+def test_a_common_passage_is_kept_once():
+    shard, passage = _Shard(), np.frombuffer(b"made up for this test: a passage that every document has", np.uint8)
+    for first in range(0, 5000, 1000):
+        n = np.full(1000, len(passage))
+        shard.add(np.arange(first, first + 1000), np.zeros(1000, int), n, np.full(1000, 20), np.tile(passage, 1000))
+    assert bytes(shard.data) == bytes(passage)
+    found = [x for part in _repeats_of_shard(shard, 50) for x in zip(*(v.tolist() for v in part))]
+    assert found == [(i, 0, len(passage)) for i in range(1, 5000)]
+
+
 def test_empty_tables(no_docs):
     assert mark_copies(no_docs).count() == near_duplicates(no_docs).count() == remove_repeats(no_docs).count() == 0
     assert drop_near_duplicates(no_docs).count() == 0
