@@ -3,6 +3,7 @@
 import io
 import random
 import re
+import tempfile
 import zipfile
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import sentence
-from tripwright.llm import decontaminate
+from tripwright.llm import decontaminate, jobs
 from tripwright.llm.decontaminate import common_subsequence, latent_space, mark_leaks
 from tripwright.llm.license_scan import TemplateIndex, _matches, align, find_licenses
 from tripwright.llm.license_texts import TEMPLATES
@@ -101,6 +102,17 @@ def test_reworded_items_of_one_sentence_are_found(spark):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in got} == {i: [i] for i in range(5)}
 
 
+def test_candidates_are_near_in_the_latent_space(spark, monkeypatch):
+    # made-up items, and documents that hold them whole
+    made = [(i, " ".join(f"w{i}x{j}" for j in range(30)) + ".") for i in range(5)]
+    docs, bench = (spark.createDataFrame(made, f"{name} long, text string") for name in ("doc_id", "item_id"))
+    found = lambda: {r.doc_id: [x.item_id for x in r.leaks] for r in mark_leaks(docs, bench).collect()}
+    assert found() == {i: [i] for i in range(5)}
+    fitted = decontaminate.latent_space
+    monkeypatch.setattr(decontaminate, "latent_space", lambda *args: (fitted(*args)[0], np.zeros((decontaminate.TERMS, decontaminate.RANK), np.float32)))
+    assert found() == {i: [] for i in range(5)}
+
+
 def test_latent_space_is_fitted_on_each_text_once(spark, monkeypatch):
     fitted, summed = [], decontaminate._summed
     monkeypatch.setattr(decontaminate, "_summed", lambda docs, *rest: fitted.append(docs.count()) or summed(docs, *rest))
