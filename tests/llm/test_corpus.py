@@ -113,6 +113,18 @@ def test_candidates_are_near_in_the_latent_space(spark, monkeypatch):
     assert found() == {i: [] for i in range(5)}
 
 
+def test_the_benchmark_stage_drops_what_is_near_in_the_latent_space(spark, monkeypatch):
+    # made-up items, and documents that hold them whole
+    made = [(i, " ".join(f"w{i}x{j}" for j in range(30)) + ".") for i in range(5)]
+    folder = tempfile.mkdtemp(prefix="benchmark-", dir="/tmp")
+    spark.createDataFrame(made, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = lambda: jobs.keep_clean_of_benchmark(spark, spark.createDataFrame(made, "doc_id long, text string"), folder).count()
+    assert left() == 0
+    fitted = decontaminate.latent_space
+    monkeypatch.setattr(decontaminate, "latent_space", lambda *args: (fitted(*args)[0], np.zeros((decontaminate.TERMS, decontaminate.RANK), np.float32)))
+    assert left() == 5
+
+
 def test_latent_space_is_fitted_on_each_text_once(spark, monkeypatch):
     fitted, summed = [], decontaminate._summed
     monkeypatch.setattr(decontaminate, "_summed", lambda docs, *rest: fitted.append(docs.count()) or summed(docs, *rest))
