@@ -5,9 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripwright.functions.stats import dense_index, exact_quantiles
 from tripwright.operators.distributions import density_curve
+from tripwright.schema import TRIP_SCHEMA
+from tripwright.sources.store import TripStore
 
 PROBS = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.995, 1.0]
 
@@ -57,3 +60,11 @@ def test_density_equals_the_direct_sum(spark):
     h = values.std(ddof=1) * len(values) ** -0.2
     direct = np.exp(-(((got.x.to_numpy()[:, None] - values) / h) ** 2) / 2).sum(axis=1) / (len(values) * h * math.sqrt(2 * math.pi))
     assert len(got) == 200 and np.allclose(got.density, direct, rtol=1e-9, atol=1e-9 * direct.max())
+
+
+def test_numbered_rows_are_stored_as_they_lie(spark, tmp_path):
+    store = TripStore(spark, str(tmp_path / "store"))
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields]
+    store.write(spark.range(0, 900, 1, 3).select(F.col("id").alias("_row_id"), F.lit(7).cast("long").alias("_batch_id"), *empty))
+    files = store.read().groupBy(F.input_file_name()).agg(F.min("_row_id"), F.max("_row_id"), F.count("*")).collect()
+    assert sorted(tuple(f)[1:] for f in files) == [(0, 299, 300), (300, 599, 300), (600, 899, 300)]
