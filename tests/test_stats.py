@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.stats import dense_index, exact_quantiles
 from tripwright.operators.distributions import density_curve
+from tripwright.operators.folds import assign_folds
 from tripwright.schema import TRIP_SCHEMA
 from tripwright.sources.store import TripStore
 
@@ -62,6 +63,17 @@ def test_density_equals_the_direct_sum(spark):
     assert len(got) == 200 and np.allclose(got.density, direct, rtol=1e-9, atol=1e-9 * direct.max())
 
 
+def test_folds_leave_rows_where_they_are(spark):
+    ids = [i * 3 for i in range(5000)] + [7500] * 40 + [None] * 3
+    rows = spark.createDataFrame([(i,) for i in ids], "_row_id long").repartition(8).withColumn("_task", F.spark_partition_id())
+    found = assign_folds(rows, 4).withColumn("_now", F.spark_partition_id()).toPandas()
+    assert sorted(found._row_id) == sorted(i for i in ids if i is not None)
+    # sizes count rows without an id, which are in no fold
+    assert list(found.fold.value_counts().sort_index()) == [1261, 1261, 1261, 1257]
+    assert found.sort_values(["_row_id", "fold"]).fold.is_monotonic_increasing
+    assert (found._task == found._now).mean() > 0.9
+
+
 def test_numbered_rows_are_stored_as_they_lie(spark, tmp_path):
     store = TripStore(spark, str(tmp_path / "store"))
     empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields]
