@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripwright.operators import trees as T
 from tripwright.operators.registry import ModelStore
@@ -119,3 +120,11 @@ def test_a_large_forest_reaches_the_tasks_by_broadcast(spark):
     assert not any(name in table._jdf.queryExecution().toString() for name in ("LocalRelation", "LocalTableScan", "ExistingRDD"))
     for a, b in zip(T.trees_of(table), trees, strict=True):
         assert all((getattr(a, name) == getattr(b, name)).all() for name in ("feature", "threshold", "left", "size", "value"))
+
+
+def test_sample_takes_the_rows_with_the_least_hashes(S):
+    rows = S.unionByName(S.where("_row_id % 5 = 0"))
+    hashed = rows.select("_row_id", F.xxhash64("_row_id").alias("hash")).toPandas().sort_values(["hash", "_row_id"])
+    for n in (1, 300, len(hashed), 10 * len(hashed)):
+        assert list(T.sample(rows, M.LABEL, max_rows=n)._row_id) == sorted(hashed._row_id[:n])
+    assert not len(T.sample(rows.limit(0), M.LABEL))
