@@ -6,6 +6,7 @@ import pytest
 
 from tripwright.operators import knn
 from tripwright.operators.linear import solve_lasso
+from tripwright.operators.preprocess import Recipe
 from tripwright.operators.registry import ModelStore, TripModel
 from tripwright.plans import landed
 from tripwright.plans import modeling as M
@@ -63,6 +64,28 @@ def test_neighbours(spark, monkeypatch, p):
         assert np.allclose([got[i][k] for k in range(1, 6)], np.sort(dist)[:5])
 
 
+@pytest.mark.parametrize("p", [1, 2])
+def test_neighbours_across_tiles(spark, monkeypatch, p):
+    """Whichever tiles the nearest rows are in, ties go to the smaller _row_id."""
+    monkeypatch.setattr(knn, "TILE_ROWS", 50)
+    monkeypatch.setattr(knn, "SHOWN", 1)
+    recipe = Recipe("option1", {}, {}, {"passenger_count": [1, 2], "vendor_id": [0, 1]}, False)
+    rng = np.random.default_rng(5)
+    u = rng.normal(0, 0.7, (900, 4)).round(1)
+    u[:100] = u[0]
+    codes = np.column_stack([rng.choice([1, 2], 900, p=[0.98, 0.02]), rng.integers(0, 2, 900)])
+    rows = pd.DataFrame(u, columns=["u0", "u1", "u2", "u3"]).assign(ctx=0, pc=codes[:, 0], vc=codes[:, 1])
+    asked = rows.iloc[::9].assign(qid=range(100))
+    found = knn.neighbours(spark.createDataFrame(asked), spark.createDataFrame(rows.assign(_row_id=range(900), label=1.0)), {0: recipe}, 5, p)
+    got = found.orderBy("qid", "rank").toPandas()
+    gap, pen = np.abs(u[::9, None] - u), 2.0 * (codes[::9, None] != codes).sum(axis=2)
+    total = pen * 0
+    for i in range(4):
+        total = total + (gap[:, :, i] if p == 1 else gap[:, :, i] ** 2)
+    dist = total + pen if p == 1 else np.sqrt(total + pen)
+    assert got._row_id.tolist() == np.argsort(dist, axis=1, kind="stable")[:, :5].ravel().tolist()
+
+
 def test_lasso_does_not_return_unfinished_weights():
     x = np.random.default_rng(0).normal(size=(50, 3))
     x[:, 1] = x[:, 0] + 0.01 * x[:, 1]
