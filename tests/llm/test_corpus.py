@@ -1,6 +1,7 @@
 """Quality, benchmark leaks, mixing, sharding, scans and archives on small made-up rows."""
 
 import io
+import math
 import random
 import re
 import tempfile
@@ -125,6 +126,14 @@ def test_the_benchmark_stage_drops_what_is_near_in_the_latent_space(spark, monke
     assert left() == 5
 
 
+def test_latent_terms_are_weighted_by_the_documents_that_have_them(spark):
+    texts = ["red red green", "red blue", None, "red green red " * 40]
+    idf, _ = latent_space(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for word, documents in (("red", 3), ("green", 2), ("blue", 1)):
+        term = decontaminate._term(decontaminate.words(pa.array([word])))[0]
+        assert abs(idf[term] - math.log(5 / (documents + 1)) - 0.01) < 1e-6
+
+
 def test_latent_space_is_fitted_on_each_text_once(spark, monkeypatch):
     fitted, summed = [], decontaminate._summed
     monkeypatch.setattr(decontaminate, "_summed", lambda docs, *rest: fitted.append(docs.count()) or summed(docs, *rest))
