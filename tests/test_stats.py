@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripwright.functions.stats import dense_index, exact_quantiles
 from tripwright.operators.distributions import density_curve
 from tripwright.operators.folds import assign_folds
-from tripwright.schema import TRIP_SCHEMA
+from tripwright.operators.tuning import ALL, _bracketed_counts, _quartiles
+from tripwright.schema import MODEL_NUMERIC, TRIP_SCHEMA
 from tripwright.sources.store import TripStore
 
 PROBS = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.995, 1.0]
@@ -80,3 +81,25 @@ def test_numbered_rows_are_stored_as_they_lie(spark, tmp_path):
     store.write(spark.range(0, 900, 1, 3).select(F.col("id").alias("_row_id"), F.lit(7).cast("long").alias("_batch_id"), *empty))
     files = store.read().groupBy(F.input_file_name()).agg(F.min("_row_id"), F.max("_row_id"), F.count("*")).collect()
     assert sorted(tuple(f)[1:] for f in files) == [(0, 299, 300), (300, 599, 300), (600, 899, 300)]
+
+
+@pytest.mark.parametrize("accuracy", [200, 10000])
+def test_quartiles_of_each_training_side_match_numpy(spark, accuracy):
+    rng = np.random.default_rng(4)
+    values = np.round(rng.normal(0, 1, (4000, len(MODEL_NUMERIC))), 2)
+    fold = np.arange(4000) % 3
+    rows = spark.createDataFrame([(int(f), *map(float, v)) for f, v in zip(fold, values)], ["fold", *MODEL_NUMERIC])
+    found = _quartiles(rows, [ALL, 0, 1, 2], "fold", accuracy)
+    for context in (ALL, 0, 1, 2):
+        for i, c in enumerate(MODEL_NUMERIC):
+            got = [found[context, c][q] for q in ("q25", "q50", "q75")]
+            assert np.allclose(got, np.quantile(values[fold != context, i], [0.25, 0.5, 0.75]), rtol=0, atol=1e-12)
+
+
+def test_values_are_counted_before_they_leave_their_batch(spark):
+    rows = spark.range(0, 8000, 1, 2).select((F.col("id") % 2).alias("fold"), F.col("id").cast("double").alias("x"))
+    found = _bracketed_counts(rows, "fold", {"x": np.array([[10.0, 20.0], [12.0, 13.0], [18.0, 25.0]])}).collect()
+    assert len(found) < 30
+    assert sorted(r._v for r in found if not r._out) == list(range(10, 26))
+    assert {(r._v, r._out) for r in found if r._out} == {(-math.inf, True), (25.0, True)}
+    assert sum(r._c for r in found) == 8000
